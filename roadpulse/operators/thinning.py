@@ -15,48 +15,29 @@ from pyspark.sql import functions as F
 from roadpulse.functions.geo import geodesic_m
 
 
-def kept_point_indexes(points: Column, interval_m: Column) -> Column:
-    """0-based indexes of the kept points of ``points`` (array of lat/lon structs).
+def kept_points(points: Column, interval_m: Column) -> Column:
+    """Kept points as an array of struct(point_idx, latitude, longitude).
 
     Point 0 is always kept when the array is non-empty; the last point is not
-    forced. An empty or null array gives an empty array.
+    forced. An empty or null array gives an empty array. The fold carries the
+    kept points themselves, so the point array is read once per route.
     """
     indexed = F.transform(
         points,
         lambda p, i: F.struct(
-            i.alias("i"), p["latitude"].alias("lat"), p["longitude"].alias("lon")
+            i.alias("point_idx"), p["latitude"].alias("latitude"), p["longitude"].alias("longitude")
         ),
     )
     first = F.get(indexed, 0)
-    start = F.struct(
-        first["lat"].alias("lat"),
-        first["lon"].alias("lon"),
-        F.array(F.lit(0)).alias("kept"),
-    )
+    start = F.struct(first.alias("last"), F.array(first).alias("kept"))
 
     def step(acc: Column, p: Column) -> Column:
-        far = geodesic_m(acc["lat"], acc["lon"], p["lat"], p["lon"]) >= interval_m
-        return F.when(
-            far,
-            F.struct(
-                p["lat"].alias("lat"),
-                p["lon"].alias("lon"),
-                F.array_append(acc["kept"], p["i"]).alias("kept"),
-            ),
-        ).otherwise(acc)
-
-    walked = F.aggregate(F.slice(indexed, 2, F.greatest(F.size(indexed), F.lit(1))), start, step)
-    return F.when(F.size(points) > 0, walked["kept"]).otherwise(F.array().cast("array<int>"))
-
-
-def kept_points(points: Column, interval_m: Column) -> Column:
-    """Kept points as an array of struct(point_idx, latitude, longitude)."""
-    idx = kept_point_indexes(points, interval_m)
-    return F.transform(
-        idx,
-        lambda i: F.struct(
-            i.alias("point_idx"),
-            F.get(points, i)["latitude"].alias("latitude"),
-            F.get(points, i)["longitude"].alias("longitude"),
-        ),
-    )
+        last = acc["last"]
+        far = geodesic_m(last["latitude"], last["longitude"], p["latitude"], p["longitude"]) >= interval_m
+        return F.when(far, F.struct(p.alias("last"), F.array_append(acc["kept"], p).alias("kept"))).otherwise(acc)
+
+    rest = F.slice(indexed, 2, F.greatest(F.size(indexed), F.lit(1)))
+    walked = F.aggregate(rest, start, step)
+    return F.when(F.size(points) > 0, walked["kept"]).otherwise(F.array().cast(
+        "array<struct<point_idx:int,latitude:double,longitude:double>>"
+    ))

@@ -2,7 +2,7 @@
 
 A request's route is its earliest successful routing reply; the points of the
 first leg of the first route are the candidate sample points. All steps keep
-one route per row until the final ``posexplode``, so work is parallel across
+one route per row until the final ``inline``, so work is parallel across
 requests and needs a single shuffle (choosing the reply).
 """
 
@@ -40,15 +40,13 @@ def chosen_routes(route_responses: DataFrame) -> DataFrame:
 
 def route_parse_frame(route_responses: DataFrame) -> DataFrame:
     routes = chosen_routes(route_responses)
-    return routes.select(
-        *REQUEST_KEY, F.posexplode("points").alias("point_idx", "p"), "length_m"
-    ).select(
-        *REQUEST_KEY,
-        F.col("point_idx").cast("int").alias("point_idx"),
-        F.col("p.latitude").alias("latitude"),
-        F.col("p.longitude").alias("longitude"),
-        "length_m",
+    numbered = F.transform(
+        "points",
+        lambda p, i: F.struct(
+            i.alias("point_idx"), p["latitude"].alias("latitude"), p["longitude"].alias("longitude")
+        ),
     )
+    return routes.select(*REQUEST_KEY, F.inline(numbered), "length_m")
 
 
 def sampling_interval_frame(route_responses: DataFrame) -> DataFrame:
@@ -85,13 +83,17 @@ def thinned_routes(route_responses: DataFrame) -> DataFrame:
 
 def thin_route_frame(route_responses: DataFrame) -> DataFrame:
     thinned = thinned_routes(route_responses)
-    return thinned.select(*REQUEST_KEY, F.posexplode("kept").alias("kept_idx", "k")).select(
-        *REQUEST_KEY,
-        F.col("kept_idx").cast("int").alias("kept_idx"),
-        F.col("k.point_idx").cast("int").alias("point_idx"),
-        F.col("k.latitude").alias("latitude"),
-        F.col("k.longitude").alias("longitude"),
+    # One inline over one transform: the fold's result is read once, not once per field.
+    numbered = F.transform(
+        "kept",
+        lambda k, i: F.struct(
+            i.alias("kept_idx"),
+            k["point_idx"].alias("point_idx"),
+            k["latitude"].alias("latitude"),
+            k["longitude"].alias("longitude"),
+        ),
     )
+    return thinned.select(*REQUEST_KEY, F.inline(numbered))
 
 
 def jitter(req_partition, req_offset, point_idx, salt: str):
