@@ -60,13 +60,14 @@ def choose_reply(
     keys: Sequence[str],
     order: Sequence[Column] | None = None,
     payload: Sequence[str] = ("status", "body", "fetched_at"),
+    fail_order: Sequence[Column] = (),
 ) -> DataFrame:
     """One reply per request key: the first success in ``order``, else the latest call.
 
     ``order`` ranks successful replies (default: earliest ``fetched_at``). When a
-    key has no success, its latest reply by ``fetched_at`` is taken, with ``ok``
-    false. Remaining ties go to the smallest body, nulls last; identical repeats
-    are indistinguishable and so count once.
+    key has no success, its latest reply by ``fetched_at`` is taken (ties then by
+    ``fail_order``), with ``ok`` false. Remaining ties go to the smallest body,
+    nulls last; identical repeats are indistinguishable and so count once.
 
     This is a single ``groupBy`` with a ``min`` over an ordered struct, so Spark
     combines partially before the shuffle and no group is ever collected.
@@ -74,7 +75,7 @@ def choose_reply(
     ok = is_ok("status")
     t = F.unix_micros(F.col("fetched_at"))
     order = list(order) if order is not None else [t]
-    rank = [F.when(ok, c) for c in order] + [F.when(~ok, -t)]
+    rank = [F.when(ok, c) for c in order] + [F.when(~ok, c) for c in (-t, *fail_order)]
     sort_key = F.struct(
         F.when(ok, F.lit(0)).otherwise(F.lit(1)).alias("k0"),
         *[c.alias(f"k{i + 1}") for i, c in enumerate(rank)],

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.replies import choose_reply, parse_flow, parse_weather
-from roadpulse.plans.routes import REQUEST_KEY, thin_route_frame
+from roadpulse.plans.routes import KEPT_POINTS_SQL, REQUEST_KEY, thin_route_frame
 from roadpulse.sources.tables import read_table
 
 POINT_KEY = (*REQUEST_KEY, "point_pos")
@@ -93,7 +93,7 @@ def unclassified_points(flow_responses: DataFrame) -> DataFrame:
 def weather_readings(weather_responses: DataFrame) -> DataFrame:
     """Per request: the first status-200 attempt's reading, or nulls if none."""
     order = [F.col("attempt").cast("bigint"), F.unix_micros(F.col("fetched_at"))]
-    chosen = choose_reply(weather_responses, REQUEST_KEY, order=order)
+    chosen = choose_reply(weather_responses, REQUEST_KEY, order=order, fail_order=[F.col("attempt").cast("bigint")])
     w = parse_weather(F.col("body"))
     return chosen.select(
         *REQUEST_KEY,
@@ -112,6 +112,7 @@ def api_lookup_frame(route: DataFrame, weather: DataFrame, flow: DataFrame) -> D
         weather,
         REQUEST_KEY,
         order=[F.unix_micros(F.col("fetched_at")), F.col("attempt").cast("bigint")],
+        fail_order=[F.col("attempt").cast("bigint")],
     ).select(F.lit("weather").alias("service"), *REQUEST_KEY, F.lit(None).cast("int").alias("point_pos"), *cols)
     f = choose_reply(flow, POINT_KEY).select(F.lit("flow").alias("service"), *POINT_KEY, *cols)
     return r.unionByName(w).unionByName(f)
@@ -187,3 +188,104 @@ def route_weather_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "route_responses"),
         read_table(spark, tables_dir, "weather_responses"),
     )
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+
+_OK = "coalesce(status = 200, false)"
+
+# The reply a service call used: earliest success, else latest call; then attempt, then body.
+_CHOOSE = """row_number() OVER (
+        PARTITION BY {keys}
+        ORDER BY """ + _OK + """ DESC,
+                 CASE WHEN """ + _OK + """ THEN {first} END ASC, CASE WHEN """ + _OK + """ THEN {second} END ASC,
+                 CASE WHEN NOT """ + _OK + """ THEN fetched_at END DESC, {tie} ASC,
+                 body ASC NULLS LAST)"""
+
+_FLOW_FIELDS = """
+    CASE WHEN json_valid(body) AND json_type(body, '$.flowSegmentData') = 'OBJECT'
+         THEN json_extract(body, '$.flowSegmentData') END AS seg"""
+
+_FLOW_CHOSEN = """
+flow_ranked AS (
+    SELECT *, """ + _CHOOSE.format(keys="req_partition, req_offset, point_pos", first="fetched_at", second="0", tie="0") + """ AS rn
+    FROM flow_responses
+),
+flow_chosen AS (
+    SELECT req_partition, req_offset, point_pos, """ + _OK + """ AS ok, status, """ + _FLOW_FIELDS + """
+    FROM flow_ranked WHERE rn = 1
+),
+flow AS (
+    SELECT req_partition, req_offset, point_pos, ok, seg,
+           TRY_CAST(json_extract_string(seg, '$.currentSpeed') AS INTEGER) AS current_speed,
+           TRY_CAST(json_extract_string(seg, '$.freeFlowSpeed') AS INTEGER) AS free_flow_speed,
+           TRY_CAST(json_extract_string(seg, '$.currentTravelTime') AS INTEGER) AS current_travel_time,
+           TRY_CAST(json_extract_string(seg, '$.freeFlowTravelTime') AS INTEGER) AS free_flow_travel_time,
+           coalesce(TRY_CAST(json_extract_string(seg, '$.roadClosure') AS BOOLEAN), false) AS road_closure
+    FROM flow_chosen
+)"""
+
+_CLASS = """CASE WHEN current_speed IS NULL OR free_flow_speed IS NULL THEN NULL
+         WHEN current_speed >= free_flow_speed THEN 'Free Flow'
+         WHEN 2 * current_speed >= free_flow_speed THEN 'Moderate'
+         WHEN 10 * current_speed >= 3 * free_flow_speed THEN 'Heavy'
+         ELSE 'Severe' END"""
+
+_WEATHER_CHOSEN = """
+weather_ranked AS (
+    SELECT *, """ + _CHOOSE.format(keys="req_partition, req_offset", first="attempt", second="fetched_at", tie="attempt") + """ AS rn
+    FROM weather_responses
+),
+weather AS (
+    SELECT req_partition, req_offset, """ + _OK + """ AS ok,
+           CASE WHEN """ + _OK + """ THEN coalesce(CASE WHEN json_valid(body) THEN json_extract_string(body, '$.current.condition.text') END, 'Unknown') END AS weather_conditions,
+           CASE WHEN """ + _OK + """ THEN coalesce(CASE WHEN json_valid(body) THEN TRY_CAST(json_extract_string(body, '$.current.temp_c') AS DOUBLE) END, 0.0) END AS temperature,
+           CASE WHEN """ + _OK + """ THEN coalesce(CASE WHEN json_valid(body) THEN TRY_CAST(json_extract_string(body, '$.current.humidity') AS DOUBLE) END, 0.0) END AS humidity
+    FROM weather_ranked WHERE rn = 1
+)"""
+
+API_LOOKUP_SQL = """
+WITH r AS (
+    SELECT 'route' AS service, req_partition, req_offset, CAST(NULL AS INTEGER) AS point_pos, status, body, fetched_at,
+           """ + _CHOOSE.format(keys="req_partition, req_offset", first="fetched_at", second="0", tie="0") + """ AS rn
+    FROM route_responses
+), w AS (
+    SELECT 'weather', req_partition, req_offset, CAST(NULL AS INTEGER), status, body, fetched_at,
+           """ + _CHOOSE.format(keys="req_partition, req_offset", first="fetched_at", second="attempt", tie="attempt") + """
+    FROM weather_responses
+), f AS (
+    SELECT 'flow', req_partition, req_offset, point_pos, status, body, fetched_at,
+           """ + _CHOOSE.format(keys="req_partition, req_offset, point_pos", first="fetched_at", second="0", tie="0") + """
+    FROM flow_responses
+), u AS (SELECT * FROM r UNION ALL SELECT * FROM w UNION ALL SELECT * FROM f)
+SELECT service, req_partition, req_offset, point_pos, """ + _OK + """ AS ok, status, body, fetched_at
+FROM u WHERE rn = 1"""
+
+FLOW_PARSE_SQL = "WITH " + _FLOW_CHOSEN + """
+SELECT req_partition, req_offset, point_pos, current_speed, free_flow_speed, current_travel_time,
+       free_flow_travel_time, road_closure
+FROM flow WHERE ok AND seg IS NOT NULL"""
+
+CONGESTION_CLASS_SQL = "WITH " + _FLOW_CHOSEN + """
+SELECT req_partition, req_offset, point_pos, current_speed, free_flow_speed, """ + _CLASS + """ AS traffic_condition
+FROM flow WHERE ok"""
+
+WEATHER_PARSE_SQL = "WITH " + _WEATHER_CHOSEN + """
+SELECT req_partition, req_offset, ok, weather_conditions, temperature, humidity FROM weather"""
+
+# Fragments shared with the traffic chain's reference SQL.
+FLOW_CHOSEN_FRAGMENT = _FLOW_CHOSEN
+WEATHER_CHOSEN_FRAGMENT = _WEATHER_CHOSEN
+CLASS_FRAGMENT = _CLASS
+
+POINT_FLOW_JOIN_SQL = "WITH RECURSIVE " + KEPT_POINTS_SQL + "," + _FLOW_CHOSEN + """
+SELECT k.req_partition, k.req_offset, k.kept_idx, k.point_idx, k.latitude, k.longitude,
+       f.current_speed, f.free_flow_speed, f.current_travel_time, f.free_flow_travel_time, f.road_closure
+FROM kept k JOIN flow f
+  ON f.req_partition = k.req_partition AND f.req_offset = k.req_offset AND f.point_pos = k.point_idx
+WHERE f.ok"""
+
+ROUTE_WEATHER_JOIN_SQL = "WITH RECURSIVE " + KEPT_POINTS_SQL + "," + _WEATHER_CHOSEN + """
+SELECT k.req_partition, k.req_offset, k.kept_idx, k.latitude, k.longitude,
+       w.weather_conditions, w.temperature, w.humidity
+FROM kept k LEFT JOIN weather w ON w.req_partition = k.req_partition AND w.req_offset = k.req_offset"""

@@ -141,3 +141,92 @@ def thin_route_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def jitter_probe_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flow query coordinates offset by a small repeatable amount per point."""
     return jitter_frame(read_table(spark, tables_dir, "route_responses"))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+
+# Per request: the earliest status-200 route reply's first leg, with its points and spacing.
+CHOSEN_ROUTE_SQL = """
+ranked AS (
+    SELECT req_partition, req_offset, status, body,
+           row_number() OVER (
+               PARTITION BY req_partition, req_offset
+               ORDER BY (coalesce(status = 200, false)) DESC,
+                        CASE WHEN coalesce(status = 200, false) THEN fetched_at END ASC,
+                        CASE WHEN NOT coalesce(status = 200, false) THEN fetched_at END DESC,
+                        body ASC NULLS LAST) AS rn
+    FROM route_responses
+),
+chosen AS (
+    SELECT req_partition, req_offset,
+           json_extract(body, '$.routes[0].legs[0]') AS leg
+    FROM ranked WHERE rn = 1 AND coalesce(status = 200, false)
+),
+legs AS (
+    SELECT req_partition, req_offset,
+           coalesce(TRY_CAST(json_extract_string(leg, '$.summary.lengthInMeters') AS BIGINT), 0) AS length_m,
+           CAST(json_extract(leg, '$.points') AS STRUCT(latitude DOUBLE, longitude DOUBLE)[]) AS pts
+    FROM chosen
+),
+routes AS (
+    SELECT *, greatest(250.0, least(length_m / 10.0, 2000.0)) AS interval_m
+    FROM legs WHERE len(pts) > 0
+),
+points AS (
+    SELECT req_partition, req_offset, length_m, interval_m,
+           CAST(unnest(range(len(pts))) AS INTEGER) AS point_idx,
+           unnest(pts) AS p
+    FROM routes
+),
+route_points AS (
+    SELECT req_partition, req_offset, length_m, interval_m, point_idx,
+           p.latitude AS latitude, p.longitude AS longitude
+    FROM points
+)"""
+
+# WGS-84 mid-latitude distance between (a_lat, a_lon) and (b_lat, b_lon), in metres.
+GEODESIC_SQL = """sqrt(pow(
+    (6378137.0 * (1 - 0.0066943799901413165)
+        / pow(1 - 0.0066943799901413165 * pow(sin(radians(({a_lat} + {b_lat}) / 2)), 2), 1.5))
+        * radians({b_lat} - {a_lat}), 2) + pow(
+    (6378137.0 / sqrt(1 - 0.0066943799901413165 * pow(sin(radians(({a_lat} + {b_lat}) / 2)), 2)))
+        * cos(radians(({a_lat} + {b_lat}) / 2))
+        * radians((({b_lon} - {a_lon} + 180.0) - 360.0 * floor(({b_lon} - {a_lon} + 180.0) / 360.0)) - 180.0), 2))"""
+
+# The sequential walk: keep point 0, then each point far enough from the last kept one.
+KEPT_POINTS_SQL = CHOSEN_ROUTE_SQL + """,
+walk AS (
+    SELECT req_partition, req_offset, point_idx, interval_m,
+           latitude AS last_lat, longitude AS last_lon, latitude, longitude, true AS kept
+    FROM route_points WHERE point_idx = 0
+    UNION ALL
+    SELECT w.req_partition, w.req_offset, p.point_idx, w.interval_m,
+           CASE WHEN d.m >= w.interval_m THEN p.latitude ELSE w.last_lat END,
+           CASE WHEN d.m >= w.interval_m THEN p.longitude ELSE w.last_lon END,
+           p.latitude, p.longitude, d.m >= w.interval_m
+    FROM walk w
+    JOIN route_points p
+      ON p.req_partition = w.req_partition AND p.req_offset = w.req_offset AND p.point_idx = w.point_idx + 1,
+    LATERAL (SELECT """ + GEODESIC_SQL.format(a_lat="w.last_lat", a_lon="w.last_lon", b_lat="p.latitude", b_lon="p.longitude") + """ AS m) d
+),
+kept AS (
+    SELECT req_partition, req_offset,
+           CAST(row_number() OVER (PARTITION BY req_partition, req_offset ORDER BY point_idx) - 1 AS INTEGER) AS kept_idx,
+           point_idx, latitude, longitude
+    FROM walk WHERE kept
+)"""
+
+ROUTE_PARSE_SQL = "WITH " + CHOSEN_ROUTE_SQL + """
+SELECT req_partition, req_offset, point_idx, latitude, longitude, length_m FROM route_points"""
+
+SAMPLING_INTERVAL_SQL = "WITH " + CHOSEN_ROUTE_SQL + """
+SELECT req_partition, req_offset, length_m, interval_m FROM routes"""
+
+ROUTE_HOP_DISTANCES_SQL = "WITH " + CHOSEN_ROUTE_SQL + """
+SELECT b.req_partition, b.req_offset, b.point_idx,
+       """ + GEODESIC_SQL.format(a_lat="a.latitude", a_lon="a.longitude", b_lat="b.latitude", b_lon="b.longitude") + """ AS hop_m
+FROM route_points b
+JOIN route_points a ON a.req_partition = b.req_partition AND a.req_offset = b.req_offset AND a.point_idx = b.point_idx - 1"""
+
+THIN_ROUTE_POINTS_SQL = "WITH RECURSIVE " + KEPT_POINTS_SQL + """
+SELECT req_partition, req_offset, kept_idx, point_idx, latitude, longitude FROM kept"""

@@ -17,13 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.plans.readings import (
+    CLASS_FRAGMENT,
+    FLOW_CHOSEN_FRAGMENT,
     FLOW_FIELDS,
+    WEATHER_CHOSEN_FRAGMENT,
     WEATHER_FIELDS,
     congestion,
     flow_replies,
     weather_readings,
 )
-from roadpulse.plans.routes import thin_route_frame
+from roadpulse.plans.routes import KEPT_POINTS_SQL, thin_route_frame
 from roadpulse.sources.messages import decode_traffic_requests, encode_traffic_requests
 from roadpulse.sources.tables import read_table
 
@@ -182,3 +185,63 @@ def congestion_by_road(spark: SparkSession, tables_dir: str) -> DataFrame:
     return congestion_by_road_frame(
         observations_from_tables(spark, tables_dir), read_table(spark, tables_dir, "roads")
     )
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+
+_REQUESTS = """
+records AS (
+    SELECT DISTINCT ON (partition, "offset") partition, "offset", timestamp, value FROM traffic_requests
+),
+texts AS (
+    SELECT partition, "offset", timestamp AS request_ts,
+           CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v FROM records
+),
+requests AS (
+    SELECT partition, "offset", request_ts,
+           CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.road_id') IN ('BIGINT', 'UBIGINT')
+                THEN TRY_CAST(json_extract(v, '$.road_id') AS BIGINT) END AS road_id
+    FROM texts
+),
+matched AS (
+    SELECT q.partition, q."offset", q.request_ts, q.road_id, r.road_name, r.start_lat, r.start_lon, r.end_lat, r.end_lon
+    FROM requests q JOIN roads r ON r.road_id = q.road_id
+)"""
+
+OBSERVATIONS_SQL = "WITH RECURSIVE " + _REQUESTS + "," + KEPT_POINTS_SQL + "," + FLOW_CHOSEN_FRAGMENT + "," + WEATHER_CHOSEN_FRAGMENT + """,
+obs_all AS (
+    SELECT m.partition, m."offset", m.road_id, m.road_name,
+           round(k.latitude, 6) AS latitude, round(k.longitude, 6) AS longitude,
+           f.current_speed, f.free_flow_speed, f.current_travel_time, f.free_flow_travel_time, f.road_closure,
+           m.request_ts + to_microseconds(k.kept_idx) AS recorded_at,
+           'https://www.google.com/maps?q=' || CAST(k.latitude AS VARCHAR) || ',' || CAST(k.longitude AS VARCHAR) AS mapurl,
+           """ + CLASS_FRAGMENT + """ AS traffic_condition,
+           w.weather_conditions, w.temperature, w.humidity
+    FROM kept k
+    JOIN flow f ON f.req_partition = k.req_partition AND f.req_offset = k.req_offset AND f.point_pos = k.point_idx AND f.ok
+    JOIN matched m ON m.partition = k.req_partition AND m."offset" = k.req_offset
+    LEFT JOIN weather w ON w.req_partition = k.req_partition AND w.req_offset = k.req_offset
+),
+observations AS (
+    SELECT * EXCLUDE (rn, partition, "offset") FROM (
+        SELECT *, row_number() OVER (PARTITION BY road_id, recorded_at ORDER BY partition, "offset") AS rn
+        FROM obs_all WHERE traffic_condition IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+TRAFFIC_REQUESTS_DECODE_SQL = "WITH " + _REQUESTS + """
+SELECT partition, "offset", request_ts, road_id FROM requests"""
+
+TRAFFIC_REQUESTS_ENCODE_SQL = """
+SELECT road_id, '{"road_id": ' || CAST(road_id AS VARCHAR) || '}' AS value FROM roads"""
+
+REQUEST_ROAD_LOOKUP_SQL = "WITH " + _REQUESTS + """
+SELECT * FROM matched"""
+
+TRAFFIC_OBSERVATIONS_SQL = OBSERVATIONS_SQL + """
+SELECT * FROM observations"""
+
+CONGESTION_BY_ROAD_SQL = OBSERVATIONS_SQL + """
+SELECT o.road_id, r.road_name, o.traffic_condition, count(*) AS point_count
+FROM observations o JOIN roads r ON r.road_id = o.road_id
+GROUP BY o.road_id, r.road_name, o.traffic_condition"""
