@@ -92,3 +92,50 @@ def api_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redact_request_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every recorded request URL with its secret key replaced by ****."""
     return read_table(spark, tables_dir, "api_calls").select("call_id", redact_key("url").alias("safe_url"))
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+
+_CALLS = """
+calls AS (
+    SELECT call_id, called_at, CAST(timezone('UTC', called_at) AS DATE) AS day, api,
+           coalesce(status = 200, false) AS ok
+    FROM api_calls WHERE api IN ('tomtom', 'weather')
+),
+grid AS (
+    SELECT CAST(d AS DATE) AS day, a.api
+    FROM (SELECT min(CAST(timezone('UTC', called_at) AS DATE)) AS lo, max(CAST(timezone('UTC', called_at) AS DATE)) AS hi FROM api_calls) s,
+         generate_series(s.lo, s.hi, INTERVAL 1 DAY) g(d),
+         (VALUES ('tomtom'), ('weather')) a(api)
+),
+runs AS (
+    SELECT *, sum(CASE WHEN ok THEN 1 ELSE 0 END) OVER (
+        PARTITION BY day, api ORDER BY called_at, call_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM calls
+),
+streaks AS (
+    SELECT *, sum(CASE WHEN ok THEN 0 ELSE 1 END) OVER (
+        PARTITION BY day, api, run ORDER BY called_at, call_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS failures
+    FROM runs
+)"""
+
+API_DAILY_USAGE_SQL = "WITH " + _CALLS + """
+SELECT g.day, g.api, coalesce(sum(CASE WHEN c.ok THEN 1 ELSE 0 END), 0) AS count
+FROM grid g LEFT JOIN calls c ON c.day = g.day AND c.api = g.api
+GROUP BY g.day, g.api"""
+
+API_FAILURE_STREAK_SQL = "WITH " + _CALLS + """
+SELECT call_id, day, api, failures, failures > 4 AS is_down FROM streaks"""
+
+API_STATUS_DAILY_SQL = "WITH " + _CALLS + """,
+last_call AS (
+    SELECT day, api, arg_max(failures, (called_at, call_id)) AS failures,
+           sum(CASE WHEN ok THEN 1 ELSE 0 END) AS count
+    FROM streaks GROUP BY day, api
+)
+SELECT g.day, g.api, coalesce(l.count, 0) AS count, coalesce(l.failures, 0) AS failures,
+       coalesce(l.failures, 0) > 4 AS is_down
+FROM grid g LEFT JOIN last_call l ON l.day = g.day AND l.api = g.api"""
+
+REDACT_REQUEST_KEYS_SQL = """
+SELECT call_id, regexp_replace(url, '([?&][kK][eE][yY]=)[^&]*', '\\1****', 'g') AS safe_url FROM api_calls"""

@@ -424,3 +424,132 @@ def decode_log_replies(replies: DataFrame, body: str = "body") -> DataFrame:
     values = streams.select(F.col("r.stream").alias("labels"), F.explode("r.values").alias("v"))
     out = values.select(F.get("v", 0).alias("log_id"), "labels", F.get("v", 1).alias("line"))
     return out.filter(F.try_parse_json(F.col("line")).isNotNull())
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+
+_ENTRY_COLUMNS = """
+    SELECT ts_ns, make_timestamp(ts_ns // 1000) AS ts, received_at, upper(level) AS level, job, component,
+           service_name, coalesce(stage, 'unknown') AS stage,
+           CASE WHEN regexp_matches(message, '- (?:INFO|WARNING|ERROR|DEBUG|CRITICAL) - ')
+                THEN regexp_replace(regexp_extract(message, '- (?:INFO|WARNING|ERROR|DEBUG|CRITICAL) - ([^\\n]*)', 1),
+                                    '^\\s+|\\s+$', '', 'g') END AS message
+    FROM app_log_records"""
+
+ENTRIES_SQL = """
+entries AS (
+    SELECT *, strftime(ts, '%Y-%m-%d %H:%M:%S') AS ts_text FROM (""" + _ENTRY_COLUMNS + """
+    ) WHERE epoch_us(received_at) - epoch_us(ts) <= 604800000000
+)"""
+
+
+def _trailing(select_from: str, by: str, count_name: str = "entry_count", range_us: int = 300_000_000, step_us: int = 60_000_000) -> str:
+    """Counts per group at every step t over (t - range, t]."""
+    return f"""
+SELECT make_timestamp(t) AS eval_ts, {by}, count(*) AS {count_name}
+FROM (
+    SELECT *, unnest(range(((epoch_us(ts) + {step_us} - 1) // {step_us}) * {step_us}, epoch_us(ts) + {range_us}, {step_us})) AS t
+    FROM ({select_from})
+)
+GROUP BY t, {by}"""
+
+
+def _line_match(pattern: str) -> str:
+    return " OR ".join(
+        f"coalesce(regexp_matches({c}, '{pattern}'), false)" for c in ("level", "message", "ts_text", "stage")
+    )
+
+
+APP_LOG_PARSE_SQL = """
+SELECT ts_ns, job,
+       CASE WHEN regexp_matches(message, '- (?:INFO|WARNING|ERROR|DEBUG|CRITICAL) - ')
+            THEN regexp_replace(regexp_extract(message, '- (?:INFO|WARNING|ERROR|DEBUG|CRITICAL) - ([^\\n]*)', 1),
+                                '^\\s+|\\s+$', '', 'g') END AS text
+FROM app_log_records"""
+
+LATE_LOG_FILTER_SQL = """
+SELECT * FROM app_log_records
+WHERE epoch_us(received_at) - ts_ns // 1000 <= 604800000000
+  AND make_timestamp(ts_ns // 1000) >= TIMESTAMP '2026-03-30 00:00:00' - INTERVAL 30 DAY"""
+
+LOG_LABEL_SELECT_SQL = "WITH " + ENTRIES_SQL + """
+SELECT ts_ns, level, job, component, service_name, stage, message FROM entries
+WHERE job = 'traffic_consumer' AND regexp_full_match(coalesce(stage, ''), '.+')
+  AND regexp_full_match(coalesce(level, ''), 'CRITICAL|ERROR')
+  AND ts > TIMESTAMP '2026-03-02 00:00:00' AND ts <= TIMESTAMP '2026-03-31 00:00:00'"""
+
+LOG_LINE_FILTER_SQL = "WITH " + ENTRIES_SQL + """
+SELECT ts_ns, level, job, component, stage, message FROM entries WHERE """ + _line_match("(?i)error|CRITICAL")
+
+APP_LOG_TABLE_SQL = "WITH " + ENTRIES_SQL + """
+SELECT ts_ns, ts_text AS timestamp, stage, level, message FROM entries
+WHERE job = 'traffic_consumer' AND component = 'api'"""
+
+LATEST_LOGS_SQL = "WITH " + ENTRIES_SQL + """
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY ts_ns DESC, message ASC NULLS LAST, component ASC NULLS LAST, stage ASC NULLS LAST) AS INTEGER) AS rank,
+           ts_ns, level, component, stage, message
+    FROM entries WHERE job = 'traffic_consumer'
+) WHERE rank <= 500"""
+
+LABEL_VALUES_SQL = "WITH " + ENTRIES_SQL + """
+SELECT DISTINCT 'job' AS label, job, CAST(NULL AS VARCHAR) AS component, job AS value FROM entries
+UNION ALL SELECT DISTINCT 'component', job, component, component FROM entries
+UNION ALL SELECT DISTINCT 'stage', job, component, stage FROM entries"""
+
+COUNT_OVER_TIME_SQL = "WITH " + ENTRIES_SQL + _trailing("SELECT * FROM entries", "job")
+
+ERRORS_PER_STAGE_SQL = "WITH " + ENTRIES_SQL + _trailing(
+    "SELECT * FROM entries WHERE job = 'traffic_consumer' AND component = 'api' AND coalesce(stage, '') <> '' AND ("
+    + _line_match("(?i)error|CRITICAL") + ")",
+    "stage",
+    "error_count",
+)
+
+VOLUME_PER_STAGE_SQL = "WITH " + ENTRIES_SQL + _trailing(
+    "SELECT * FROM entries WHERE job = 'traffic_consumer' AND component = 'api' AND coalesce(stage, '') <> ''", "stage"
+)
+
+ERROR_COUNT_PER_STREAM_SQL = "WITH " + ENTRIES_SQL + _trailing(
+    "SELECT * FROM entries WHERE regexp_full_match(coalesce(job, ''), 'traffic_consumer')"
+    " AND regexp_full_match(coalesce(component, ''), '.+') AND regexp_full_match(coalesce(stage, ''), '.+') AND ("
+    + _line_match("CRITICAL|ERROR") + ")",
+    "level, job, component, service_name, stage",
+    "error_count",
+)
+
+LEVEL_DISTRIBUTION_SQL = "WITH " + ENTRIES_SQL + _trailing(
+    "SELECT * FROM entries WHERE job = 'traffic_consumer' AND component = 'api' AND stage = 'tomtom_api'", "level"
+)
+
+VOLUME_PER_COMPONENT_SQL = "WITH " + ENTRIES_SQL + _trailing(
+    "SELECT * FROM entries WHERE regexp_full_match(coalesce(job, ''), '.+')", "component"
+)
+
+ERROR_PERCENTAGE_SQL = "WITH " + ENTRIES_SQL + """,
+sel AS (
+    SELECT * FROM entries WHERE job = 'traffic_consumer' AND component = 'api' AND stage = 'tomtom_api'
+      AND ts > TIMESTAMP '2026-03-02 00:00:00' AND ts <= TIMESTAMP '2026-03-31 00:00:00'
+),
+agg AS (
+    SELECT CAST(count(*) FILTER (WHERE level IN ('ERROR', 'CRITICAL')) AS DOUBLE) AS e, CAST(count(*) AS DOUBLE) AS n FROM sel
+)
+SELECT 'logs of critical/Error' AS log_type, e AS value FROM agg
+UNION ALL SELECT 'Total Logs', n FROM agg
+UNION ALL SELECT 'Percentage of critical/Error', CASE WHEN n = 0 THEN 0.0 ELSE e / n * 100 END FROM agg"""
+
+SERIES_OR_DEFAULT_SQL = "WITH " + ENTRIES_SQL + """,
+series AS (""" + _trailing(
+    "SELECT * FROM entries WHERE job = 'traffic_consumer' AND component = 'api' AND coalesce(stage, '') <> ''", "stage"
+) + """
+)
+SELECT eval_ts, stage, entry_count FROM series
+UNION ALL
+SELECT g, CAST(NULL AS VARCHAR), 0
+FROM generate_series(TIMESTAMP '2026-03-02 00:00:00', TIMESTAMP '2026-03-31 00:00:00', INTERVAL 1 MINUTE) s(g)"""
+
+DB_LOG_SPLIT_SQL = """
+SELECT ts_ns, trim(string_split(split_part(message, chr(10), 1), ' - ')[1]) AS log_time,
+       trim(string_split(split_part(message, chr(10), 1), ' - ')[2]) AS level,
+       trim(string_split(split_part(message, chr(10), 1), ' - ')[3]) AS error_text
+FROM app_log_records WHERE job = 'db_writer'"""
