@@ -443,7 +443,7 @@ entries AS (
 )"""
 
 
-def _trailing(select_from: str, by: str, count_name: str = "entry_count", range_us: int = 300_000_000, step_us: int = 60_000_000) -> str:
+def trailing_counts_sql(select_from: str, by: str, count_name: str = "entry_count", range_us: int = 300_000_000, step_us: int = 60_000_000) -> str:
     """Counts per group at every step t over (t - range, t]."""
     return f"""
 SELECT make_timestamp(t) AS eval_ts, {by}, count(*) AS {count_name}
@@ -497,20 +497,20 @@ SELECT DISTINCT 'job' AS label, job, CAST(NULL AS VARCHAR) AS component, job AS
 UNION ALL SELECT DISTINCT 'component', job, component, component FROM entries
 UNION ALL SELECT DISTINCT 'stage', job, component, stage FROM entries"""
 
-COUNT_OVER_TIME_SQL = "WITH " + ENTRIES_SQL + _trailing("SELECT * FROM entries", "job")
+COUNT_OVER_TIME_SQL = "WITH " + ENTRIES_SQL + trailing_counts_sql("SELECT * FROM entries", "job")
 
-ERRORS_PER_STAGE_SQL = "WITH " + ENTRIES_SQL + _trailing(
+ERRORS_PER_STAGE_SQL = "WITH " + ENTRIES_SQL + trailing_counts_sql(
     "SELECT * FROM entries WHERE job = 'traffic_consumer' AND component = 'api' AND coalesce(stage, '') <> '' AND ("
     + _line_match("(?i)error|CRITICAL") + ")",
     "stage",
     "error_count",
 )
 
-VOLUME_PER_STAGE_SQL = "WITH " + ENTRIES_SQL + _trailing(
+VOLUME_PER_STAGE_SQL = "WITH " + ENTRIES_SQL + trailing_counts_sql(
     "SELECT * FROM entries WHERE job = 'traffic_consumer' AND component = 'api' AND coalesce(stage, '') <> ''", "stage"
 )
 
-ERROR_COUNT_PER_STREAM_SQL = "WITH " + ENTRIES_SQL + _trailing(
+ERROR_COUNT_PER_STREAM_SQL = "WITH " + ENTRIES_SQL + trailing_counts_sql(
     "SELECT * FROM entries WHERE regexp_full_match(coalesce(job, ''), 'traffic_consumer')"
     " AND regexp_full_match(coalesce(component, ''), '.+') AND regexp_full_match(coalesce(stage, ''), '.+') AND ("
     + _line_match("CRITICAL|ERROR") + ")",
@@ -518,11 +518,11 @@ ERROR_COUNT_PER_STREAM_SQL = "WITH " + ENTRIES_SQL + _trailing(
     "error_count",
 )
 
-LEVEL_DISTRIBUTION_SQL = "WITH " + ENTRIES_SQL + _trailing(
+LEVEL_DISTRIBUTION_SQL = "WITH " + ENTRIES_SQL + trailing_counts_sql(
     "SELECT * FROM entries WHERE job = 'traffic_consumer' AND component = 'api' AND stage = 'tomtom_api'", "level"
 )
 
-VOLUME_PER_COMPONENT_SQL = "WITH " + ENTRIES_SQL + _trailing(
+VOLUME_PER_COMPONENT_SQL = "WITH " + ENTRIES_SQL + trailing_counts_sql(
     "SELECT * FROM entries WHERE regexp_full_match(coalesce(job, ''), '.+')", "component"
 )
 
@@ -539,7 +539,7 @@ UNION ALL SELECT 'Total Logs', n FROM agg
 UNION ALL SELECT 'Percentage of critical/Error', CASE WHEN n = 0 THEN 0.0 ELSE e / n * 100 END FROM agg"""
 
 SERIES_OR_DEFAULT_SQL = "WITH " + ENTRIES_SQL + """,
-series AS (""" + _trailing(
+series AS (""" + trailing_counts_sql(
     "SELECT * FROM entries WHERE job = 'traffic_consumer' AND component = 'api' AND coalesce(stage, '') <> ''", "stage"
 ) + """
 )
