@@ -10,8 +10,9 @@ from __future__ import annotations
 from types import ModuleType
 
 from roadpulse.plans import api_usage, app_logs, readings, roads, routes, task_logs, text, traffic, warehouse
+from roadpulse.streaming import jobs as streaming
 
-_MODULES: tuple[ModuleType, ...] = (routes, readings, traffic, warehouse, roads, api_usage, app_logs, task_logs, text)
+_MODULES: tuple[ModuleType, ...] = (routes, readings, traffic, warehouse, roads, api_usage, app_logs, task_logs, text, streaming)
 
 # Shared fragments, not queries of their own.
 _FRAGMENTS = {"CHOSEN_ROUTE_SQL", "GEODESIC_SQL", "KEPT_POINTS_SQL", "ENTRIES_SQL", "TASK_ENTRIES_SQL", "OBSERVATIONS_SQL"}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.operators.keyed_append import append_new, ensure_table, first_per_key, read_stored
-from roadpulse.plans.traffic import observations_from_tables
+from roadpulse.plans.traffic import OBSERVATIONS_SQL, observations_from_tables
 from roadpulse.session import job_folder, use_utc
 from roadpulse.sources.tables import read_table
 
@@ -354,3 +354,58 @@ def adhoc_sql(spark: SparkSession, tables_dir: str, sql_text: str = "SELECT * FR
         {"roads": wh.roads(spark), "weather_data": wh.weather(spark), "traffic_data": wh.traffic(spark)},
     )
     return run_statement(spark, sql_text)
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------------
+
+_WEATHER_ROWS = """,
+weather_rows AS (
+    SELECT md5(CAST(CAST(latitude AS DECIMAL(10, 6)) AS VARCHAR) || '|' || CAST(CAST(longitude AS DECIMAL(10, 6)) AS VARCHAR)
+               || '|' || CAST(epoch_us(recorded_at) AS VARCHAR)) AS weather_id,
+           latitude, longitude, weather_conditions, temperature, humidity, recorded_at
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY latitude, longitude, recorded_at ORDER BY road_id) AS wn
+        FROM observations
+    ) WHERE wn = 1
+),
+linked AS (
+    SELECT o.* EXCLUDE (weather_conditions, temperature, humidity), w.weather_id
+    FROM observations o
+    LEFT JOIN weather_rows w ON w.latitude = o.latitude AND w.longitude = o.longitude AND w.recorded_at = o.recorded_at
+),
+traffic_rows AS (
+    SELECT md5(CAST(road_id AS VARCHAR) || '|' || CAST(epoch_us(recorded_at) AS VARCHAR)) AS traffic_id, * FROM linked
+)"""
+
+WEATHER_INSERT_IGNORE_SQL = OBSERVATIONS_SQL + _WEATHER_ROWS + """
+SELECT * FROM weather_rows"""
+
+WEATHER_IDS_FOR_BATCH_SQL = OBSERVATIONS_SQL + _WEATHER_ROWS + """
+SELECT latitude, longitude, recorded_at, weather_id FROM weather_rows"""
+
+TRAFFIC_WEATHER_LINK_SQL = OBSERVATIONS_SQL + _WEATHER_ROWS + """
+SELECT * FROM linked"""
+
+TRAFFIC_INSERT_SQL = OBSERVATIONS_SQL + _WEATHER_ROWS + """
+SELECT * FROM traffic_rows"""
+
+SPEED_OVER_TIME_SQL = OBSERVATIONS_SQL + """
+SELECT road_id, recorded_at, current_speed FROM observations"""
+
+TABLE_HEALTH_SQL = OBSERVATIONS_SQL + """,
+t AS (
+    SELECT 'roads' AS table_name, count(*) AS row_count, max(created_at) AS latest FROM roads
+    UNION ALL SELECT 'traffic_data', count(*), max(recorded_at) FROM observations
+)
+SELECT table_name, row_count, latest,
+       latest IS NULL OR TIMESTAMPTZ '2026-03-30 00:00:00+00' - latest > INTERVAL 20 MINUTE AS stale
+FROM t"""
+
+TABLE_PREVIEW_SQL = """
+SELECT * FROM roads ORDER BY road_id LIMIT 100"""
+
+TABLE_EXPORT_SQL = """
+SELECT * FROM roads"""
+
+ADHOC_SQL_SQL = """
+SELECT * FROM roads"""

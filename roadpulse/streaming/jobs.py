@@ -17,6 +17,8 @@ from roadpulse import schemas
 from roadpulse.functions.logs import MAX_LATENESS
 from roadpulse.operators.keyed_append import read_stored
 from roadpulse.plans import api_usage
+from roadpulse.plans import app_logs as app_logs_sql
+from roadpulse.plans import warehouse as warehouse_sql
 from roadpulse.plans.app_logs import app_entries
 from roadpulse.plans.roads import append_roads, roads_from_messages, seeded_warehouse
 from roadpulse.plans.traffic import observations_frame, split_requests
@@ -271,3 +273,18 @@ def stream_api_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last ten records of the traffic topic."""
     return tail_messages(read_table(spark, tables_dir, "traffic_requests"), 10)
+
+
+# ---- reference SQL (DuckDB): the final tables equal their batch counterparts ---------------------
+
+STREAM_LOG_METRICS_SQL = "WITH " + app_logs_sql.ENTRIES_SQL + app_logs_sql.trailing_counts_sql(
+    "SELECT * FROM entries", "job, component, stage"
+)
+STREAM_API_STATUS_SQL = api_usage.API_STATUS_DAILY_SQL
+STREAM_TRAFFIC_ENRICH_SQL = warehouse_sql.TRAFFIC_INSERT_SQL
+MESSAGE_TAIL_SQL = """
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS INTEGER) AS rank,
+           partition, "offset", timestamp, CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS value
+    FROM (SELECT DISTINCT ON (partition, "offset") * FROM traffic_requests)
+) WHERE rank <= 10"""
