@@ -45,10 +45,28 @@ def append_new(
     keys: Sequence[str],
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Append the rows whose key is not stored at ``path``."""
+    """Append the rows whose key is not stored at ``path``.
+
+    For a partitioned table the stored keys are read only from the partitions
+    the load touches (their values are a short list: one per date), so the
+    anti-join does not grow with the table's history.
+    """
     ensure_table(spark, path, schema, partition_by)
-    stored = read_stored(spark, path, schema).select(*keys)
-    fresh = rows.select(*[f.name for f in schema.fields]).join(stored, list(keys), "left_anti")
+    load = rows.select(*[f.name for f in schema.fields]).checkpoint()
+    stored = read_stored(spark, path, schema)
+    if partition_by:
+        touched = load.select(*partition_by).distinct().collect()
+        if not touched:
+            return
+        cond = None
+        for r in touched:
+            one = None
+            for c in partition_by:
+                eq = F.col(c) == F.lit(r[c])
+                one = eq if one is None else one & eq
+            cond = one if cond is None else cond | one
+        stored = stored.filter(cond)
+    fresh = load.join(stored.select(*keys), list(keys), "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

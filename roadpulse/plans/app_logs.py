@@ -273,7 +273,7 @@ def app_log_table(spark: SparkSession, tables_dir: str, job: str = DEFAULT_JOB,
         v["stage"].alias("stage"),
         v["level"].alias("level"),
         v["message"].alias("message"),
-    ).orderBy(F.col("ts_ns").desc())
+    ).orderBy(F.col("ts_ns").desc(), F.xxhash64("stage", "level", "message").desc())
 
 
 def latest_logs(spark: SparkSession, tables_dir: str, job: str = DEFAULT_JOB, n: int = LATEST_N) -> DataFrame:
