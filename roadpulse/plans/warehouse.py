@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.operators.keyed_append import append_new, ensure_table, first_per_key, read_stored
-from roadpulse.plans.traffic import OBSERVATIONS_SQL, observations_from_tables
+from roadpulse.plans.readings import flow_replies
+from roadpulse.plans.routes import thin_route_frame
+from roadpulse.plans.traffic import OBSERVATIONS_SQL, observations_from_tables, split_requests
+from roadpulse.sources.messages import decode_traffic_requests
 from roadpulse.session import job_folder, use_utc
 from roadpulse.sources.tables import read_table
 
@@ -61,6 +64,14 @@ class Warehouse:
     def traffic_path(self) -> str:
         return f"{self.root}/traffic_data"
 
+    @property
+    def rejects_path(self) -> str:
+        return f"{self.root}/rejects"
+
+    def rejects(self, spark: SparkSession) -> DataFrame:
+        ensure_table(spark, self.rejects_path, schemas.REJECTS, ["source"])
+        return read_stored(spark, self.rejects_path, schemas.REJECTS)
+
     def roads(self, spark: SparkSession) -> DataFrame:
         ensure_table(spark, self.roads_path, schemas.ROADS)
         return read_stored(spark, self.roads_path, schemas.ROADS)
@@ -78,6 +89,32 @@ def new_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
     return Warehouse(job_folder(spark, name))
 
 
+def write_rejects(spark: SparkSession, wh: Warehouse, source: str, rejects: DataFrame, item_cols: list[str]) -> None:
+    """Set rejected rows aside with their reason; the same reject is kept once across replays."""
+    rows = rejects.select(
+        F.lit(source).alias("source"),
+        F.to_json(F.struct(*[F.col(c) for c in item_cols])).alias("item"),
+        F.col("reason"),
+        F.current_timestamp().alias("rejected_at"),
+    )
+    append_new(spark, rows, wh.rejects_path, schemas.REJECTS, ("source", "item", "reason"), ["source"])
+
+
+def point_rejects(route_responses: DataFrame, flow_responses: DataFrame) -> DataFrame:
+    """Kept route points without a successful flow reply, or whose reply lacks a speed."""
+    kept = thin_route_frame(route_responses)
+    flow = flow_replies(flow_responses).select(
+        "req_partition", "req_offset", F.col("point_pos").alias("point_idx"), "ok", "seg"
+    )
+    joined = kept.join(flow, ["req_partition", "req_offset", "point_idx"], "left")
+    reason = (
+        F.when(F.col("ok").isNull(), F.lit("no_flow_reply"))
+        .when(~F.col("ok"), F.lit("no_successful_reply"))
+        .when(F.col("seg.current_speed").isNull() | F.col("seg.free_flow_speed").isNull(), F.lit("missing_speed"))
+    )
+    return joined.select("req_partition", "req_offset", "point_idx", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
 def weather_rows(observations: DataFrame) -> DataFrame:
     """One weather row per observation key, the first by (recorded_at, road_id)."""
     rows = observations.select(*WEATHER_KEY, "road_id", "weather_conditions", "temperature", "humidity")
@@ -137,11 +174,20 @@ def load_observations(spark: SparkSession, wh: Warehouse, observations: DataFram
 
 
 def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """A new warehouse holding the catalogue and one load of all traffic requests."""
+    """A new warehouse holding the catalogue and one load of all traffic requests.
+
+    Requests with a bad road id and points without a usable reading are set aside.
+    """
     use_utc(spark)
     wh = new_warehouse(spark)
-    read_table(spark, tables_dir, "roads").write.mode("overwrite").parquet(wh.roads_path)
+    roads = read_table(spark, tables_dir, "roads")
+    roads.write.mode("overwrite").parquet(wh.roads_path)
     load_observations(spark, wh, observations_from_tables(spark, tables_dir))
+    requests = decode_traffic_requests(read_table(spark, tables_dir, "traffic_requests"))
+    _, bad_requests = split_requests(requests, roads)
+    write_rejects(spark, wh, "traffic_requests", bad_requests, ["partition", "offset", "road_id"])
+    bad_points = point_rejects(read_table(spark, tables_dir, "route_responses"), read_table(spark, tables_dir, "flow_responses"))
+    write_rejects(spark, wh, "flow_points", bad_points, ["req_partition", "req_offset", "point_idx"])
     return wh
 
 

@@ -52,6 +52,13 @@ LOGS = T.StructType([
     T.StructField("job", T.StringType()),
 ])
 
+REJECTS = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("item", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("rejected_at", T.TimestampType()),
+])
+
 # Maximum stored length of a road name, in characters.
 MAX_ROAD_NAME = 255
 

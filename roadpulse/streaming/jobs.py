@@ -22,7 +22,7 @@ from roadpulse.plans import warehouse as warehouse_sql
 from roadpulse.plans.app_logs import app_entries
 from roadpulse.plans.roads import append_roads, roads_from_messages, seeded_warehouse
 from roadpulse.plans.traffic import observations_frame, split_requests
-from roadpulse.plans.warehouse import Warehouse, load_observations
+from roadpulse.plans.warehouse import Warehouse, load_observations, point_rejects, write_rejects
 from roadpulse.session import job_folder, use_utc
 from roadpulse.sources.messages import decode_traffic_requests, tail_messages, value_text
 from roadpulse.sources.tables import read_table
@@ -39,7 +39,8 @@ def road_ingest(spark: SparkSession, source: str, schema, wh: Warehouse, checkpo
     """Load road topic records into the catalogue, one replay-safe append per micro-batch."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        cands, _rejects = roads_from_messages(batch)
+        cands, rejects = roads_from_messages(batch)
+        write_rejects(batch.sparkSession, wh, "road_messages", rejects, ["partition", "offset", "pos"])
         append_roads(batch.sparkSession, wh, cands)
 
     stream = file_stream(spark, source, schema, max_files)
@@ -64,9 +65,14 @@ def traffic_enrich(
     """Turn each micro-batch of requests into weather rows, then traffic rows."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
+        s = batch.sparkSession
         requests = decode_traffic_requests(batch)
-        matched, _rejects = split_requests(requests, roads)
-        load_observations(batch.sparkSession, wh, observations_frame(matched, route, weather, flow))
+        matched, bad_requests = split_requests(requests, roads)
+        load_observations(s, wh, observations_frame(matched, route, weather, flow))
+        write_rejects(s, wh, "traffic_requests", bad_requests, ["partition", "offset", "road_id"])
+        ours = matched.select(F.col("partition").alias("req_partition"), F.col("offset").alias("req_offset"))
+        bad_points = point_rejects(route.join(ours, ["req_partition", "req_offset"], "left_semi"), flow)
+        write_rejects(s, wh, "flow_points", bad_points, ["req_partition", "req_offset", "point_idx"])
 
     stream = file_stream(spark, source, schema, max_files)
     run_until_caught_up(stream.writeStream.foreachBatch(load), checkpoint)

@@ -153,3 +153,14 @@ def test_message_tail_stream_merges_batches(spark, small_dir):
     got = spark.read.parquet(f"{folder}/tail-{last}").orderBy("rank").collect()
     exp = messages.tail_messages(reqs, 10).orderBy("rank").collect()
     assert [(r.partition, r.offset) for r in got] == [(r.partition, r.offset) for r in exp]
+
+
+def test_rejects_are_kept_once(spark, small_dir):
+    wh = warehouse.loaded_warehouse(spark, small_dir)
+    rej = wh.rejects(spark)
+    sources = {r.source for r in rej.collect()}
+    assert "flow_points" in sources
+    n = rej.count()
+    bad_points = warehouse.point_rejects(read_table(spark, small_dir, "route_responses"), read_table(spark, small_dir, "flow_responses"))
+    warehouse.write_rejects(spark, wh, "flow_points", bad_points, ["req_partition", "req_offset", "point_idx"])
+    assert wh.rejects(spark).count() == n
