@@ -81,13 +81,13 @@ def choose_reply(
         *[c.alias(f"k{i + 1}") for i, c in enumerate(rank)],
         F.col("body").isNull().alias("kn"),
         F.col("body").alias("kb"),
-        *[F.col(p).alias(f"p_{p}") for p in payload],
+        *[F.col(p).alias(f"p_{p}") for p in payload if p != "body"],
     )
     chosen = replies.groupBy(*keys).agg(F.min(sort_key).alias("_c"))
     return chosen.select(
         *keys,
         (F.col("_c.k0") == 0).alias("ok"),
-        *[F.col(f"_c.p_{p}").alias(p) for p in payload],
+        *[F.col("_c.kb" if p == "body" else f"_c.p_{p}").alias(p) for p in payload],
     )
 
 
