@@ -153,3 +153,21 @@ def tail_messages(records: DataFrame, n: int = 10) -> DataFrame:
         "timestamp",
         "value",
     )
+
+
+def as_records(values: DataFrame, topic: str, value: str = "value") -> DataFrame:
+    """Broker-shaped rows (topic, key, value) for text messages, ready for a sink."""
+    return values.select(
+        F.lit(topic).alias("topic"),
+        F.lit(None).cast("binary").alias("key"),
+        F.encode(F.col(value), "UTF-8").alias("value"),
+    )
+
+
+def write_records(records: DataFrame, target: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Append records to a file folder (``fmt`` parquet/json) or a broker (``fmt`` kafka, ``target`` unused)."""
+    writer = records.write.options(**(options or {}))
+    if fmt == "kafka":
+        writer.format("kafka").save()
+    else:
+        writer.mode("append").format(fmt).save(target)

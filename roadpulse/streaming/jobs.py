@@ -68,10 +68,16 @@ def traffic_enrich(
         s = batch.sparkSession
         requests = decode_traffic_requests(batch)
         matched, bad_requests = split_requests(requests, roads)
-        load_observations(s, wh, observations_frame(matched, route, weather, flow))
+        # Only this batch's replies are read into the reply choice, so a batch
+        # shuffles its own replies rather than whole reply tables.
+        ours = matched.select(F.col("partition").alias("req_partition"), F.col("offset").alias("req_offset")).checkpoint()
+        key = ["req_partition", "req_offset"]
+        b_route = route.join(ours, key, "left_semi")
+        b_weather = weather.join(ours, key, "left_semi")
+        b_flow = flow.join(ours, key, "left_semi")
+        load_observations(s, wh, observations_frame(matched, b_route, b_weather, b_flow))
         write_rejects(s, wh, "traffic_requests", bad_requests, ["partition", "offset", "road_id"])
-        ours = matched.select(F.col("partition").alias("req_partition"), F.col("offset").alias("req_offset"))
-        bad_points = point_rejects(route.join(ours, ["req_partition", "req_offset"], "left_semi"), flow)
+        bad_points = point_rejects(b_route, b_flow)
         write_rejects(s, wh, "flow_points", bad_points, ["req_partition", "req_offset", "point_idx"])
 
     stream = file_stream(spark, source, schema, max_files)

@@ -264,3 +264,13 @@ def test_message_tail_keeps_last_ten(spark):
     values = [f"m{i}".encode() for i in range(1, 13)]
     tail = messages.tail_messages(_records(spark, values), 10).orderBy("rank").collect()
     assert [r.value for r in tail] == [f"m{i}" for i in range(12, 2, -1)]
+
+
+def test_param_map_redaction_and_bands(spark):
+    from roadpulse.functions.urls import redact_params
+    from roadpulse.operators.windows import band
+
+    df = spark.createDataFrame([({"key": "s3cret", "q": "1", "KEY": "x", "monkey": "y"}, 5), ({"q": "2"}, 100)], "p map<string,string>, v int")
+    rows = df.select(redact_params("p").alias("p"), band(F.col("v"), [(10, "orange"), (100, "red")], "green").alias("b")).collect()
+    assert rows[0].p == {"q": "1", "monkey": "y"} and rows[0].b == "green"
+    assert rows[1].p == {"q": "2"} and rows[1].b == "red"
