@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.logs import (
+    LINE_TIME_FORMAT,
     UNKNOWN_STAGE,
     arrived_in_time,
     first_line,
@@ -117,7 +118,10 @@ def select_labels(entries: DataFrame, matchers: Sequence[tuple[str, str, str]])
     out = entries
     for label, op, value in matchers:
         col = F.coalesce(F.col(label), F.lit(""))
-        if op == "=":
+        if op == "=" and value != "":
+            # Plain equality says the same for a non-empty value and reaches the Parquet scan.
+            cond = F.col(label) == F.lit(value)
+        elif op == "=":
             cond = col == F.lit(value)
         elif op == "!=":
             cond = col != F.lit(value)
@@ -136,16 +140,29 @@ def in_span(entries: DataFrame, start: str, end: str, ts: str = "ts") -> DataFra
     return entries.filter((F.col(ts) > F.to_timestamp(F.lit(start))) & (F.col(ts) <= F.to_timestamp(F.lit(end))))
 
 
-def line_matches(pattern: str):
-    """Condition: the pattern occurs anywhere in one of the JSON line's four values."""
+def line_matches(pattern: str, values: list | None = None):
+    """Condition: the pattern occurs anywhere in one of the JSON line's four values.
+
+    ``values`` are the four value columns when the entries still carry them;
+    otherwise the stored line is parsed.
+    """
     if pattern == "":
         return F.lit(True)
-    v = line_values(F.col("line"))
-    fields = ("level", "message", "timestamp", "stage")
-    return F.coalesce(F.greatest(*[F.coalesce(v[f].rlike(pattern), F.lit(False)) for f in fields]), F.lit(False))
+    if values is None:
+        v = line_values(F.col("line"))
+        values = [v[f] for f in ("level", "message", "timestamp", "stage")]
+    hits = [F.coalesce(c.rlike(pattern), F.lit(False)) for c in values]
+    out = hits[0]
+    for h in hits[1:]:
+        out = out | h
+    return out
 
 
 def filter_lines(entries: DataFrame, pattern: str) -> DataFrame:
+    """Entries whose line matches ``pattern`` in any of its four values."""
+    if {"level", "message", "ts", "stage"} <= set(entries.columns):
+        values = [F.col("level"), F.col("message"), F.date_format("ts", LINE_TIME_FORMAT), F.col("stage")]
+        return entries.filter(line_matches(pattern, values))
     return entries.filter(line_matches(pattern))
 
 
