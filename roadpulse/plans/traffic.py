@@ -72,22 +72,31 @@ def split_requests(requests: DataFrame, roads: DataFrame) -> tuple[DataFrame, Da
     return matched, rejects
 
 
+def kept_points_with_flow(route_responses: DataFrame, flow_responses: DataFrame) -> DataFrame:
+    """Every kept route point with its chosen flow reply (``ok`` and ``seg`` null when none)."""
+    kept = thin_route_frame(route_responses)
+    flow = flow_replies(flow_responses).select(
+        "req_partition", "req_offset", F.col("point_pos").alias("point_idx"), "ok", "seg"
+    )
+    return kept.join(flow, ["req_partition", "req_offset", "point_idx"], "left")
+
+
 def observations_frame(
     requests: DataFrame,
     route_responses: DataFrame,
     weather_responses: DataFrame,
     flow_responses: DataFrame,
+    points: DataFrame | None = None,
 ) -> DataFrame:
     """One observation per kept route point with a classified flow reading.
 
     ``requests`` are road-matched requests (see ``split_requests``). For equal
     (road_id, recorded_at) the request with the lowest (partition, offset) wins.
+    ``points`` may pass in ``kept_points_with_flow`` computed once for reuse.
     """
-    kept = thin_route_frame(route_responses)
-    flow = flow_replies(flow_responses).filter("ok").select(
-        "req_partition", "req_offset", F.col("point_pos").alias("point_idx"), "seg"
-    )
-    points = kept.join(flow, ["req_partition", "req_offset", "point_idx"], "inner")
+    if points is None:
+        points = kept_points_with_flow(route_responses, flow_responses)
+    points = points.filter(F.coalesce(F.col("ok"), F.lit(False))).drop("ok")
     weather = weather_readings(weather_responses).drop("ok")
     req = requests.select(
         F.col("partition").alias("req_partition"),

@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.operators.keyed_append import append_new, ensure_table, first_per_key, read_stored
-from roadpulse.plans.readings import flow_replies
-from roadpulse.plans.routes import thin_route_frame
-from roadpulse.plans.traffic import OBSERVATIONS_SQL, observations_from_tables, split_requests
+from roadpulse.plans.traffic import (
+    OBSERVATIONS_SQL,
+    kept_points_with_flow,
+    observations_frame,
+    observations_from_tables,
+    split_requests,
+)
 from roadpulse.sources.messages import decode_traffic_requests
 from roadpulse.session import job_folder, use_utc
 from roadpulse.sources.tables import read_table
@@ -100,13 +104,9 @@ def write_rejects(spark: SparkSession, wh: Warehouse, source: str, rejects: Data
     append_new(spark, rows, wh.rejects_path, schemas.REJECTS, ("source", "item", "reason"), ["source"])
 
 
-def point_rejects(route_responses: DataFrame, flow_responses: DataFrame) -> DataFrame:
+def point_rejects(route_responses: DataFrame, flow_responses: DataFrame, points: DataFrame | None = None) -> DataFrame:
     """Kept route points without a successful flow reply, or whose reply lacks a speed."""
-    kept = thin_route_frame(route_responses)
-    flow = flow_replies(flow_responses).select(
-        "req_partition", "req_offset", F.col("point_pos").alias("point_idx"), "ok", "seg"
-    )
-    joined = kept.join(flow, ["req_partition", "req_offset", "point_idx"], "left")
+    joined = points if points is not None else kept_points_with_flow(route_responses, flow_responses)
     reason = (
         F.when(F.col("ok").isNull(), F.lit("no_flow_reply"))
         .when(~F.col("ok"), F.lit("no_successful_reply"))
@@ -182,12 +182,16 @@ def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     wh = new_warehouse(spark)
     roads = read_table(spark, tables_dir, "roads")
     roads.write.mode("overwrite").parquet(wh.roads_path)
-    load_observations(spark, wh, observations_from_tables(spark, tables_dir))
+    route = read_table(spark, tables_dir, "route_responses")
+    flow = read_table(spark, tables_dir, "flow_responses")
+    # Thinning and the flow choice run once, for both the observations and the rejects.
+    points = kept_points_with_flow(route, flow).checkpoint()
     requests = decode_traffic_requests(read_table(spark, tables_dir, "traffic_requests"))
-    _, bad_requests = split_requests(requests, roads)
+    matched, bad_requests = split_requests(requests, roads)
+    weather = read_table(spark, tables_dir, "weather_responses")
+    load_observations(spark, wh, observations_frame(matched, route, weather, flow, points=points))
     write_rejects(spark, wh, "traffic_requests", bad_requests, ["partition", "offset", "road_id"])
-    bad_points = point_rejects(read_table(spark, tables_dir, "route_responses"), read_table(spark, tables_dir, "flow_responses"))
-    write_rejects(spark, wh, "flow_points", bad_points, ["req_partition", "req_offset", "point_idx"])
+    write_rejects(spark, wh, "flow_points", point_rejects(route, flow, points=points), ["req_partition", "req_offset", "point_idx"])
     return wh
 
 

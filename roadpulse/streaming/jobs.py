@@ -21,7 +21,7 @@ from roadpulse.plans import app_logs as app_logs_sql
 from roadpulse.plans import warehouse as warehouse_sql
 from roadpulse.plans.app_logs import app_entries
 from roadpulse.plans.roads import append_roads, roads_from_messages, seeded_warehouse
-from roadpulse.plans.traffic import observations_frame, split_requests
+from roadpulse.plans.traffic import kept_points_with_flow, observations_frame, split_requests
 from roadpulse.plans.warehouse import Warehouse, load_observations, point_rejects, write_rejects
 from roadpulse.session import job_folder, use_utc
 from roadpulse.sources.messages import decode_traffic_requests, tail_messages, value_text
@@ -75,9 +75,10 @@ def traffic_enrich(
         b_route = route.join(ours, key, "left_semi")
         b_weather = weather.join(ours, key, "left_semi")
         b_flow = flow.join(ours, key, "left_semi")
-        load_observations(s, wh, observations_frame(matched, b_route, b_weather, b_flow))
+        points = kept_points_with_flow(b_route, b_flow).checkpoint()
+        load_observations(s, wh, observations_frame(matched, b_route, b_weather, b_flow, points=points))
         write_rejects(s, wh, "traffic_requests", bad_requests, ["partition", "offset", "road_id"])
-        bad_points = point_rejects(b_route, b_flow)
+        bad_points = point_rejects(b_route, b_flow, points=points)
         write_rejects(s, wh, "flow_points", bad_points, ["req_partition", "req_offset", "point_idx"])
 
     stream = file_stream(spark, source, schema, max_files)
