@@ -35,6 +35,21 @@ def file_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.parquet(path)
 
 
+def broker_stream(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
+    """A streaming DataFrame of a broker topic, in the same record shape as the file streams.
+
+    Needs the Kafka connector on the classpath of the cluster.
+    """
+    return (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+        .load()
+        .select("topic", "partition", "offset", "timestamp", "key", "value")
+    )
+
+
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
