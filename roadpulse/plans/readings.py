@@ -216,7 +216,7 @@ flow_chosen AS (
     FROM flow_ranked WHERE rn = 1
 ),
 flow AS (
-    SELECT req_partition, req_offset, point_pos, ok, seg,
+    SELECT req_partition, req_offset, point_pos, ok, status, seg,
            TRY_CAST(json_extract_string(seg, '$.currentSpeed') AS INTEGER) AS current_speed,
            TRY_CAST(json_extract_string(seg, '$.freeFlowSpeed') AS INTEGER) AS free_flow_speed,
            TRY_CAST(json_extract_string(seg, '$.currentTravelTime') AS INTEGER) AS current_travel_time,
@@ -289,3 +289,14 @@ ROUTE_WEATHER_JOIN_SQL = "WITH RECURSIVE " + KEPT_POINTS_SQL + "," + _WEATHER_CH
 SELECT k.req_partition, k.req_offset, k.kept_idx, k.latitude, k.longitude,
        w.weather_conditions, w.temperature, w.humidity
 FROM kept k LEFT JOIN weather w ON w.req_partition = k.req_partition AND w.req_offset = k.req_offset"""
+
+
+def flow_point_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flow points whose chosen reply failed or lacks flowSegmentData, with the reason."""
+    return flow_rejects(read_table(spark, tables_dir, "flow_responses"))
+
+
+FLOW_POINT_REJECTS_SQL = "WITH " + _FLOW_CHOSEN + """
+SELECT req_partition, req_offset, point_pos, status,
+       CASE WHEN NOT ok THEN 'no_successful_reply' ELSE 'no_flow_segment' END AS reason
+FROM flow WHERE NOT ok OR seg IS NULL"""

@@ -247,6 +247,12 @@ SELECT road_id, '{"road_id": ' || CAST(road_id AS VARCHAR) || '}' AS value FROM
 REQUEST_ROAD_LOOKUP_SQL = "WITH " + _REQUESTS + """
 SELECT * FROM matched"""
 
+REQUEST_ROAD_REJECTS_SQL = "WITH " + _REQUESTS + """
+SELECT q.partition, q."offset", q.request_ts, q.road_id,
+       CASE WHEN q.road_id IS NULL THEN 'no_road_id' ELSE 'unknown_road' END AS reason
+FROM requests q LEFT JOIN roads r ON r.road_id = q.road_id
+WHERE r.road_id IS NULL"""
+
 TRAFFIC_OBSERVATIONS_SQL = OBSERVATIONS_SQL + """
 SELECT * FROM observations"""
 
