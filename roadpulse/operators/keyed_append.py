@@ -67,6 +67,10 @@ def append_new(
             cond = one if cond is None else cond | one
         stored = stored.filter(cond)
     fresh = load.join(stored.select(*keys), list(keys), "left_anti")
+    if partition_by:
+        # Contiguous key ranges per task: few files per partition, and a large
+        # partition still spreads over several tasks.
+        fresh = fresh.repartitionByRange(*partition_by, *keys)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -93,7 +93,8 @@ def to_log_table(entries: DataFrame) -> DataFrame:
 
 def write_logs(entries: DataFrame, path: str) -> None:
     """Append entries to a logs table partitioned by date and job."""
-    to_log_table(entries).write.mode("append").partitionBy("date", "job").parquet(path)
+    rows = to_log_table(entries).repartitionByRange("date", "job", "ts")
+    rows.write.mode("append").partitionBy("date", "job").parquet(path)
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
