@@ -160,6 +160,34 @@ def congestion_by_road_frame(observations: DataFrame, roads: DataFrame) -> DataF
     )
 
 
+def speed_profile_frame(observations: DataFrame) -> DataFrame:
+    """Per road and UTC hour of day: observations, mean current and free-flow speed, share below free flow."""
+    hour = F.hour("recorded_at").alias("hour_of_day")
+    return observations.groupBy("road_id", hour).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.avg("current_speed").alias("avg_current_speed"),
+        F.avg("free_flow_speed").alias("avg_free_flow_speed"),
+        F.avg(F.when(F.col("traffic_condition") != F.lit("Free Flow"), 1.0).otherwise(0.0)).alias("congested_share"),
+    )
+
+
+def weather_congestion_frame(observations: DataFrame) -> DataFrame:
+    """Observations per weather condition (null when the weather call failed) and congestion class."""
+    return observations.groupBy("weather_conditions", "traffic_condition").agg(
+        F.count(F.lit(1)).alias("observations")
+    )
+
+
+def road_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly speed profile of every road: the daily pattern behind congestion."""
+    return speed_profile_frame(observations_from_tables(spark, tables_dir))
+
+
+def weather_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How congestion classes spread over weather conditions."""
+    return weather_congestion_frame(observations_from_tables(spark, tables_dir))
+
+
 def traffic_requests_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests with their record time and road id (null when unreadable)."""
     return decode_traffic_requests(read_table(spark, tables_dir, "traffic_requests"))
@@ -256,6 +284,16 @@ WHERE r.road_id IS NULL"""
 TRAFFIC_OBSERVATIONS_SQL = OBSERVATIONS_SQL + """
 SELECT * FROM observations"""
 
+ROAD_SPEED_PROFILE_SQL = OBSERVATIONS_SQL + """
+SELECT road_id, CAST(hour(timezone('UTC', recorded_at)) AS INTEGER) AS hour_of_day, count(*) AS observations,
+       avg(current_speed) AS avg_current_speed, avg(free_flow_speed) AS avg_free_flow_speed,
+       avg(CASE WHEN traffic_condition <> 'Free Flow' THEN 1.0 ELSE 0.0 END) AS congested_share
+FROM observations GROUP BY road_id, hour(timezone('UTC', recorded_at))"""
+
+WEATHER_CONGESTION_SQL = OBSERVATIONS_SQL + """
+SELECT weather_conditions, traffic_condition, count(*) AS observations
+FROM observations GROUP BY weather_conditions, traffic_condition"""
+
 CONGESTION_BY_ROAD_SQL = OBSERVATIONS_SQL + """
 SELECT o.road_id, r.road_name, o.traffic_condition, count(*) AS point_count
 FROM observations o JOIN roads r ON r.road_id = o.road_id
