@@ -571,3 +571,16 @@ SELECT ts_ns, trim(string_split(split_part(message, chr(10), 1), ' - ')[1]) AS l
        trim(string_split(split_part(message, chr(10), 1), ' - ')[2]) AS level,
        trim(string_split(split_part(message, chr(10), 1), ' - ')[3]) AS error_text
 FROM app_log_records WHERE job = 'db_writer'"""
+
+LOG_PAYLOAD_EXTRACT_SQL = """
+WITH t AS (
+    SELECT ts_ns, level, string_split(split_part(message, chr(10), 1), ' - ')[-1] AS text FROM app_log_records
+)
+SELECT ts_ns,
+       TRY_CAST(json_extract_string(text, '$.user_id') AS INTEGER) AS user_id,
+       TRY_CAST(json_extract_string(text, '$.product_id') AS INTEGER) AS product_id,
+       TRY_CAST(json_extract_string(text, '$.amount') AS DOUBLE) AS amount,
+       json_extract_string(text, '$.status') AS status,
+       coalesce(json_extract_string(text, '$.random_string'), 'N/A') AS random_string,
+       CASE WHEN coalesce(upper(level), '') = '' THEN 'UNKNOWN' ELSE upper(level) END AS level
+FROM t WHERE json_valid(text) AND json_type(text) = 'OBJECT'"""
