@@ -584,3 +584,21 @@ SELECT ts_ns,
        coalesce(json_extract_string(text, '$.random_string'), 'N/A') AS random_string,
        CASE WHEN coalesce(upper(level), '') = '' THEN 'UNKNOWN' ELSE upper(level) END AS level
 FROM t WHERE json_valid(text) AND json_type(text) = 'OBJECT'"""
+
+APP_LOG_INGEST_SQL = "WITH " + ENTRIES_SQL + """
+SELECT ts_ns, ts, level, job, component, service_name, stage, message,
+       CAST(json_object('level', level, 'message', message, 'timestamp', ts_text, 'stage', stage) AS VARCHAR) AS line
+FROM entries"""
+
+LOG_PUSH_ENCODE_SQL = """
+WITH e AS (""" + _ENTRY_COLUMNS + """
+), l AS (
+    SELECT CAST(ts_ns AS VARCHAR) AS ts_ns,
+           MAP {'level': level, 'job': job, 'component': component, 'service_name': service_name, 'stage': stage} AS labels,
+           json_object('level', level, 'job', job, 'component', component, 'service_name', service_name, 'stage', stage) AS labels_json,
+           CAST(json_object('level', level, 'message', message, 'timestamp', strftime(ts, '%Y-%m-%d %H:%M:%S'), 'stage', stage) AS VARCHAR) AS line
+    FROM e
+)
+SELECT ts_ns, labels, line,
+       CAST(json_object('streams', json_array(json_object('stream', labels_json, 'values', json_array(json_array(ts_ns, line))))) AS VARCHAR) AS payload
+FROM l"""

@@ -43,6 +43,8 @@ def _norm_value(v):
         return datetime.datetime(v.year, v.month, v.day).isoformat()
     if hasattr(v, "tolist") and not hasattr(v, "item") or type(v).__name__ == "ndarray":
         v = v.tolist()
+    if isinstance(v, dict):
+        return tuple(sorted((str(k), _norm_value(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, bytes):
