@@ -471,3 +471,14 @@ SELECT * FROM roads"""
 
 ADHOC_SQL_SQL = """
 SELECT * FROM roads"""
+
+TRAFFIC_INTEGRITY_CHECK_SQL = OBSERVATIONS_SQL + _WEATHER_ROWS + """,
+repeats AS (SELECT road_id, recorded_at FROM traffic_rows GROUP BY road_id, recorded_at HAVING count(*) > 1)
+SELECT traffic_id, road_id, recorded_at, weather_id, 'unknown_road' AS reason
+FROM traffic_rows t WHERE NOT EXISTS (SELECT 1 FROM roads r WHERE r.road_id = t.road_id)
+UNION ALL
+SELECT traffic_id, road_id, recorded_at, weather_id, 'unknown_weather'
+FROM traffic_rows t WHERE weather_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM weather_rows w WHERE w.weather_id = t.weather_id)
+UNION ALL
+SELECT t.traffic_id, t.road_id, t.recorded_at, t.weather_id, 'repeated_key'
+FROM traffic_rows t JOIN repeats r ON r.road_id = t.road_id AND r.recorded_at = t.recorded_at"""

@@ -130,7 +130,7 @@ def encode_road_messages(roads: DataFrame, group_key: str = "probe_id") -> DataF
     return packed.select(
         group_key,
         F.size("arr").cast("int").alias("road_count"),
-        F.to_json("arr").alias("value"),
+        F.to_json("arr", {"ignoreNullFields": "false"}).alias("value"),
     )
 
 
