@@ -164,3 +164,17 @@ def test_rejects_are_kept_once(spark, small_dir):
     bad_points = warehouse.point_rejects(read_table(spark, small_dir, "route_responses"), read_table(spark, small_dir, "flow_responses"))
     warehouse.write_rejects(spark, wh, "flow_points", bad_points, ["req_partition", "req_offset", "point_idx"])
     assert wh.rejects(spark).count() == n
+
+
+def test_encoded_requests_written_as_records_decode_back(spark, small_dir):
+    encoded = messages.encode_traffic_requests(read_table(spark, small_dir, "roads"))
+    folder = tempfile.mkdtemp(prefix="run-records-")
+    messages.write_records(messages.as_records(encoded, messages.TRAFFIC_TOPIC), folder)
+    back = spark.read.parquet(folder)
+    rows = back.select(
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"), "key", "value",
+    )
+    ids = sorted(r.road_id for r in messages.decode_traffic_requests(rows).collect())
+    assert ids == sorted(r.road_id for r in encoded.collect())
+    assert {r.topic for r in back.select("topic").distinct().collect()} == {"traffic-topic"}
