@@ -73,3 +73,13 @@ def latest_rows(spark: SparkSession, path: str, keys: list[str], schema) -> Data
     rows = spark.read.schema(with_batch).parquet(path)
     best = rows.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_batch").desc())))
     return best.filter("_r = 1").drop("_r", "_batch")
+
+
+def compact_sink(spark: SparkSession, sink: str, keys: list[str], schema, dest: str) -> DataFrame:
+    """Write the latest row per key of an ``append_batch`` sink to a new folder ``dest``.
+
+    Readers then read ``dest`` instead of the growing sink; the sink itself is
+    left as it is.
+    """
+    latest_rows(spark, sink, keys, schema).write.mode("errorifexists").parquet(dest)
+    return spark.read.schema(schema).parquet(dest)

@@ -268,3 +268,18 @@ def test_plans_stay_in_the_jvm_without_products(spark, small_dir, job):
 def test_scan_prunes_columns(spark, small_dir):
     plan = _plan(api_usage.redact_request_keys(spark, small_dir))
     assert "ReadSchema: struct<call_id:bigint,url:string>" in plan
+
+
+def test_compacted_sink_equals_latest_rows(spark, small_dir):
+    from roadpulse.streaming.common import compact_sink
+
+    tmp = tempfile.mkdtemp(prefix="run-compact-")
+    recs = read_table(spark, small_dir, "app_log_records")
+    files, live = _staged_stream(tmp, os.path.join(small_dir, "app_log_records.parquet"), parts=2)
+    _release(files, live, [0, 1])
+    sink = f"{tmp}/sink"
+    streaming.log_metrics(spark, live, recs.schema, sink, f"{tmp}/ckpt", max_files=1)
+    keys = ["eval_ts", "job", "component", "stage"]
+    latest = streaming.latest_rows(spark, sink, keys, streaming.LOG_METRIC_SCHEMA)
+    compacted = compact_sink(spark, sink, keys, streaming.LOG_METRIC_SCHEMA, f"{tmp}/compacted")
+    assert sorted(compacted.collect()) == sorted(latest.collect())
