@@ -57,12 +57,16 @@ def plain_number(x: Column) -> Column:
 
 
 def split_requests(requests: DataFrame, roads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decoded requests joined to their road, and the rejects with a reason."""
-    road_cols = roads.select("road_id", *ROAD_FIELDS)
-    matched = requests.join(road_cols, "road_id", "inner").select(
-        "partition", "offset", "request_ts", "road_id", *ROAD_FIELDS
-    )
-    rejects = requests.join(road_cols, "road_id", "left_anti").select(
+    """Decoded requests joined to their road, and the rejects with a reason.
+
+    One left join serves both: a request whose road matched goes on, any other
+    is set aside as 'no_road_id' or 'unknown_road'.
+    """
+    road_cols = roads.select("road_id", *ROAD_FIELDS, F.lit(True).alias("_known"))
+    joined = requests.join(road_cols, "road_id", "left")
+    known = F.coalesce(F.col("_known"), F.lit(False))
+    matched = joined.filter(known).select("partition", "offset", "request_ts", "road_id", *ROAD_FIELDS)
+    rejects = joined.filter(~known).select(
         "partition",
         "offset",
         "request_ts",
