@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.session import checkpoint_root
+
 _PARTITION_SHIFT = 33
 
 
 def assign_ids(spark: SparkSession, rows: DataFrame, start: int, name: str = "road_id") -> DataFrame:
     """``rows`` with ``name`` = start + 1, start + 2, ... (distinct, dense)."""
+    checkpoint_root(spark)
     tagged = rows.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_n", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _PARTITION_SHIFT)
     ).checkpoint()

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadpulse.session import checkpoint_root
+
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
     """Create an empty table at ``path`` unless something is already there."""
@@ -52,6 +54,7 @@ def append_new(
     anti-join does not grow with the table's history.
     """
     ensure_table(spark, path, schema, partition_by)
+    checkpoint_root(spark)
     load = rows.select(*[f.name for f in schema.fields]).checkpoint()
     stored = read_stored(spark, path, schema)
     if partition_by:

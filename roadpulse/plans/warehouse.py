@@ -25,7 +25,7 @@ from roadpulse.plans.traffic import (
     split_requests,
 )
 from roadpulse.sources.messages import decode_traffic_requests
-from roadpulse.session import job_folder, use_utc
+from roadpulse.session import checkpoint_root, job_folder, use_utc
 from roadpulse.sources.tables import read_table
 
 WEATHER_KEY = ("latitude", "longitude", "recorded_at")
@@ -168,6 +168,7 @@ def load_observations(spark: SparkSession, wh: Warehouse, observations: DataFram
     The observations are checkpointed once so the reply lookups run a single
     time for both writes.
     """
+    checkpoint_root(spark)
     obs = observations.checkpoint()
     load_weather(spark, wh, obs)
     load_traffic(spark, wh, link_weather(spark, wh, obs))
