@@ -17,10 +17,9 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest") -> DataFrame:
     for each input row. ``keep`` is ``largest`` or ``smallest`` doc_id. Rows
     that share the id that stays are all kept; a group without any id keeps all.
 
-    Only 128-bit hashes are grouped over the whole table. The texts of groups
-    with several members are then grouped by their bytes, which takes apart
-    texts that merely share a hash; equal texts meet before the shuffle, so a
-    text with very many copies is sent once from each task.
+    Texts are grouped by a 128-bit hash and, within it, by their bytes, which
+    takes apart texts that merely share a hash. Equal texts meet before the
+    shuffle, so a text with very many copies is sent once from each task.
     """
     pick = {"largest": F.max, "smallest": F.min}[keep]
     text = lower_ascii(F.coalesce("text", F.lit("")))
@@ -30,16 +29,12 @@ def exact_duplicates(docs: DataFrame, keep: str = "largest") -> DataFrame:
         ),
         "text-hashes",
     )
-    repeated = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    members = hashed.join(repeated, "hash", "left_semi").select(F.col("doc_id").alias("member"))
     equal = (
-        docs.select("doc_id", "text")
-        .join(members, same(F.col("doc_id"), F.col("member")), "left_semi")
-        .select("doc_id", text.alias("text"))
-        .groupBy("text")
+        docs.select("doc_id", text.alias("text"))
+        .groupBy(F.unhex(F.md5("text")).alias("hash"), "text")
         .agg(pick("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select(F.unhex(F.sha2("text", 256)).alias("sha"), F.unhex(F.md5("text")).alias("hash"), "keep_id", "group_size")
         .where("group_size > 1")
+        .select("hash", F.unhex(F.sha2("text", 256)).alias("sha"), "keep_id", "group_size")
     )
     return hashed.join(equal, ["hash", "sha"], "left").select(
         "doc_id",
