@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .common import documents
 from .grams import grams, letter_bytes
+from .words import small_batches
 
 PROFILE = 300
 SAMPLE = 1500
@@ -96,7 +97,7 @@ def predict(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
         return names[best], float(1 - away[best] / (size * max(len(own), 1)))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, bounds = letter_bytes(batch["text"])
             found = [
                 guess(data[a:b], text.as_py()) for a, b, text in zip(bounds[:-1], bounds[1:], batch["text"], strict=True)

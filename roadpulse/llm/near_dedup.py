@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .common import documents, same, saved
 from .minhash import shingle_sets, sketch
-from .words import mix
+from .words import mix, small_batches
 
 WIDTH = 5
 PERCENT = 75
@@ -28,7 +28,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
     """For each document the size of its shingle set, a 128-bit digest of the set, its bands and its signature."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = shingle_sets(batch["text"], WIDTH)
             coordinates = sketch(sets, BANDS * ROWS)
             grouped = np.zeros((len(sets), BANDS), dtype=np.uint64)
@@ -59,7 +59,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     """The shingle set of each document, as the bytes of its sorted hashes."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [s.tobytes() for s in shingle_sets(batch["text"], WIDTH)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["id", "shingles"])
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .common import documents
 from .grams import grams, letter_bytes
+from .words import small_batches
 
 SAMPLE = 3000
 LONGEST = 50_000
@@ -106,7 +107,7 @@ def score(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) ->
     keep = tuple(c for c in keep if c != "score")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, bounds = letter_bytes(batch["text"])
             sums, counts = np.zeros(len(bounds) - 1), np.zeros(len(bounds) - 1)
             for size in _SIZES:

@@ -7,8 +7,11 @@ the bytes read and not the number of texts or words.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -19,6 +22,16 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1 << 16
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of ``text``, which bounds the arrays made from them."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // most, prepend=0))
+        for a, b in zip([0, *cuts], [*cuts, len(ends)], strict=True):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values that spreads every input bit (new array)."""
     x = x ^ (x >> np.uint64(32))
