@@ -51,10 +51,14 @@ def first_line(c) -> Column:
     return F.substring_index(_col(c), "\n", 1)
 
 
-def message_text(message) -> Column:
-    """Stripped text after the first level marker, to the end of that line; null without one."""
+def message_text(message, spaced: bool = False) -> Column:
+    """Stripped text after the first level marker, to the end of that line; null without one.
+
+    With ``spaced`` a marker counts only after a space, so a hyphen that ends a word starts none.
+    """
     m = _col(message)
-    return F.when(m.rlike(APP_MARKER), strip_space(F.regexp_extract(m, APP_MARKER, 1)))
+    marker = APP_MARKER.replace("- (?:", " - (?:", 1) if spaced else APP_MARKER
+    return F.when(m.rlike(marker), strip_space(F.regexp_extract(m, marker, 1)))
 
 
 def ns_to_ts(ts_ns) -> Column:

@@ -91,6 +91,11 @@ def choose_reply(
     )
 
 
+def whole_number(text: Column, kind: str) -> Column:
+    """A number's text as an integer, also when written like 45.0; null for fractions and other text."""
+    return F.regexp_replace(text, r"\.0+$", "").try_cast(kind)
+
+
 def parse_route(body: Column) -> Column:
     """The first leg of the first route, as struct(length_m, points)."""
     parsed = F.from_json(body, ROUTE_BODY)
@@ -102,7 +107,7 @@ def parse_route(body: Column) -> Column:
             p["longitude"].try_cast("double").alias("longitude"),
         ),
     )
-    length = F.coalesce(leg["summary"]["lengthInMeters"].try_cast("bigint"), F.lit(0).cast("bigint"))
+    length = F.coalesce(whole_number(leg["summary"]["lengthInMeters"], "bigint"), F.lit(0).cast("bigint"))
     return F.struct(length.alias("length_m"), points.alias("points"))
 
 
@@ -112,10 +117,10 @@ def parse_flow(body: Column) -> Column:
     return F.when(
         seg.isNotNull(),
         F.struct(
-            seg["currentSpeed"].try_cast("int").alias("current_speed"),
-            seg["freeFlowSpeed"].try_cast("int").alias("free_flow_speed"),
-            seg["currentTravelTime"].try_cast("int").alias("current_travel_time"),
-            seg["freeFlowTravelTime"].try_cast("int").alias("free_flow_travel_time"),
+            whole_number(seg["currentSpeed"], "int").alias("current_speed"),
+            whole_number(seg["freeFlowSpeed"], "int").alias("free_flow_speed"),
+            whole_number(seg["currentTravelTime"], "int").alias("current_travel_time"),
+            whole_number(seg["freeFlowTravelTime"], "int").alias("free_flow_travel_time"),
             F.coalesce(seg["roadClosure"].try_cast("boolean"), F.lit(False)).alias("road_closure"),
         ),
     )

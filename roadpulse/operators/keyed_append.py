@@ -9,6 +9,9 @@ invisible, and rerunning the load completes it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +72,9 @@ def append_new(
                 one = eq if one is None else one & eq
             cond = one if cond is None else cond | one
         stored = stored.filter(cond)
-    fresh = load.join(stored.select(*keys), list(keys), "left_anti")
+    stored = stored.select(*[F.col(k).alias(f"stored_{k}") for k in keys])
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in keys])
+    fresh = load.join(stored, same_key, "left_anti")
     if partition_by:
         # Contiguous key ranges per task: few files per partition, and a large
         # partition still spreads over several tasks.

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse import schemas
+from roadpulse.functions.json import is_json
 from roadpulse.functions.logs import (
     LINE_TIME_FORMAT,
     UNKNOWN_STAGE,
@@ -59,7 +61,7 @@ def app_entries(records: DataFrame, late_filter: bool = True) -> DataFrame:
     ts = ns_to_ts(F.col("ts_ns"))
     level = F.upper(F.col("level"))
     stage = F.coalesce(F.col("stage"), F.lit(UNKNOWN_STAGE))
-    msg = message_text(F.col("message"))
+    msg = message_text(F.col("message"), spaced=True)
     entries = records.select(
         "ts_ns",
         ts.alias("ts"),
@@ -99,7 +101,7 @@ def write_logs(entries: DataFrame, path: str) -> None:
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
     """App entries back from a logs table."""
-    logs = spark.read.parquet(path)
+    logs = spark.read.schema(schemas.LOGS).parquet(path)  # the folder has no files if all entries came late
     v = line_values(F.col("line"))
     return logs.select(
         "ts_ns",
@@ -397,7 +399,7 @@ def series_or_default(
 def log_payload_frame(records: DataFrame) -> DataFrame:
     """The JSON payload after the last ' - ' of each record's first line, typed."""
     text = F.substring_index(first_line(F.col("message")), " - ", -1)
-    is_obj = F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull()
+    is_obj = F.ltrim(text).startswith("{") & is_json(text)
     p = F.from_json(text, "user_id string, product_id string, amount string, status string, random_string string")
     level = F.upper(F.col("level"))
     return records.filter(is_obj).select(
@@ -432,16 +434,23 @@ def db_log_split(spark: SparkSession, tables_dir: str, job: str = "db_writer") -
     return db_log_frame(read_table(spark, tables_dir, "app_log_records"), job)
 
 
-LOG_REPLY = "data struct<result: array<struct<stream: map<string,string>, values: array<array<string>>>>>"
+LOG_REPLY = "data struct<result: array<struct<values: array<array<string>>>>>"
 
 
-def decode_log_replies(replies: DataFrame, body: str = "body") -> DataFrame:
-    """One row per returned entry of log-store query replies; non-JSON lines skipped."""
-    parsed = replies.select(F.from_json(F.col(body), LOG_REPLY)["data"]["result"].alias("result"))
-    streams = parsed.select(F.explode("result").alias("r"))
-    values = streams.select(F.col("r.stream").alias("labels"), F.explode("r.values").alias("v"))
-    out = values.select(F.get("v", 0).alias("log_id"), "labels", F.get("v", 1).alias("line"))
-    return out.filter(F.try_parse_json(F.col("line")).isNotNull())
+def decode_log_replies(replies: DataFrame) -> DataFrame:
+    """One row per returned entry of log-store query replies; entries whose line is not JSON are skipped.
+
+    Replies without a readable body or without entries give no rows.
+    """
+    parsed = replies.select("reply_id", "job", F.explode(F.from_json("body", LOG_REPLY)["data"]["result"]).alias("stream"))
+    values = parsed.select("reply_id", "job", F.explode("stream.values").alias("pair"))
+    out = values.select("reply_id", "job", F.get("pair", 0).alias("log_id"), F.get("pair", 1).alias("line"))
+    return out.filter(is_json(F.col("line")))
+
+
+def log_response_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of all recorded log-store replies."""
+    return decode_log_replies(read_table(spark, tables_dir, "log_replies"))
 
 
 # ---- reference SQL (DuckDB) -------------------------------------------------------------------

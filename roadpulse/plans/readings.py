@@ -90,6 +90,11 @@ def unclassified_points(flow_responses: DataFrame) -> DataFrame:
     )
 
 
+def congestion_class_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flow points that have no congestion class because a speed is missing."""
+    return unclassified_points(read_table(spark, tables_dir, "flow_responses"))
+
+
 def weather_readings(weather_responses: DataFrame) -> DataFrame:
     """Per request: the first status-200 attempt's reading, or nulls if none."""
     order = [F.col("attempt").cast("bigint"), F.unix_micros(F.col("fetched_at"))]

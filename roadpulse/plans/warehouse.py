@@ -196,24 +196,6 @@ def loaded_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     return wh
 
 
-_SHARED: dict[tuple[str, str], Warehouse] = {}
-
-
-def shared_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The warehouse loaded from ``tables_dir`` in this Spark application, loading it once.
-
-    Read-only jobs (health, speed series, console, integrity) share one load of
-    the same input tables instead of each loading its own copy. Jobs that change
-    the stored tables take a fresh ``loaded_warehouse``.
-    """
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
-    wh = _SHARED.get(key)
-    if wh is None:
-        wh = loaded_warehouse(spark, tables_dir)
-        _SHARED[key] = wh
-    return wh
-
-
 def integrity_violations(traffic: DataFrame, roads: DataFrame, weather: DataFrame) -> DataFrame:
     """Rows breaking the table constraints, with a reason.
 
@@ -288,8 +270,14 @@ def table_health_frame(spark: SparkSession, tables: Iterable[tuple[str, DataFram
     return out.select("table_name", "row_count", "latest", stale.alias("stale"))
 
 
+CSV_NULL = r"\N"
+
+
 def export_table(df: DataFrame, folder: str) -> tuple[str, str]:
-    """Write ``df`` as UTF-8 CSV with a header and as JSON lines; return both folders."""
+    """Write ``df`` as UTF-8 CSV with a header and as JSON lines; return both folders.
+
+    In the CSV a null is written as ``\\N`` and an empty text as ``""``.
+    """
     csv_dir, json_dir = f"{folder}/csv", f"{folder}/json"
     (
         df.write.mode("overwrite")
@@ -298,6 +286,7 @@ def export_table(df: DataFrame, folder: str) -> tuple[str, str]:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(csv_dir)
     )
@@ -314,6 +303,7 @@ def read_export_csv(spark: SparkSession, csv_dir: str, schema) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
+        .option("nullValue", CSV_NULL)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(csv_dir)
     )
@@ -343,30 +333,30 @@ def list_tables(spark: SparkSession) -> DataFrame:
 
 def weather_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weather table after loading every observation's weather row."""
-    wh = shared_warehouse(spark, tables_dir)
+    wh = loaded_warehouse(spark, tables_dir)
     return wh.weather(spark)
 
 
 def weather_ids_for_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored weather ids of the load's weather keys."""
-    wh = shared_warehouse(spark, tables_dir)
+    wh = loaded_warehouse(spark, tables_dir)
     return weather_ids(spark, wh, observations_from_tables(spark, tables_dir))
 
 
 def traffic_weather_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations with the id of their stored weather row."""
-    wh = shared_warehouse(spark, tables_dir)
+    wh = loaded_warehouse(spark, tables_dir)
     return link_weather(spark, wh, observations_from_tables(spark, tables_dir))
 
 
 def traffic_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The traffic table after loading all traffic requests."""
-    return shared_warehouse(spark, tables_dir).traffic(spark)
+    return loaded_warehouse(spark, tables_dir).traffic(spark)
 
 
 def traffic_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constraint violations of the loaded traffic table (none after a clean load)."""
-    wh = shared_warehouse(spark, tables_dir)
+    wh = loaded_warehouse(spark, tables_dir)
     return integrity_violations(wh.traffic(spark), wh.roads(spark), wh.weather(spark))
 
 
@@ -379,7 +369,7 @@ def road_delete_cascade(spark: SparkSession, tables_dir: str, road_ids: DataFram
 
 def table_health(spark: SparkSession, tables_dir: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Row count, latest time and staleness of the road and traffic tables."""
-    wh = shared_warehouse(spark, tables_dir)
+    wh = loaded_warehouse(spark, tables_dir)
     return table_health_frame(
         spark,
         [
@@ -397,7 +387,7 @@ def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speed_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current speed against observation time over the whole traffic table."""
-    traffic = shared_warehouse(spark, tables_dir).traffic(spark)
+    traffic = loaded_warehouse(spark, tables_dir).traffic(spark)
     return traffic.select("road_id", "recorded_at", "current_speed").orderBy("recorded_at", "road_id")
 
 
@@ -410,8 +400,8 @@ def table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def adhoc_sql(spark: SparkSession, tables_dir: str, sql_text: str = "SELECT * FROM roads") -> DataFrame:
-    """Run console SQL over the road, weather and traffic tables."""
-    wh = shared_warehouse(spark, tables_dir)
+    """Run console SQL over a copy of the road, weather and traffic tables of its own."""
+    wh = loaded_warehouse(spark, tables_dir)
     register_tables(
         spark,
         {"roads": wh.roads(spark), "weather_data": wh.weather(spark), "traffic_data": wh.traffic(spark)},

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from roadpulse.functions.json import is_json
+
 RECORD_KEY = ("partition", "offset")
 
 ROAD_OBJECT = T.StructType([
@@ -29,9 +31,10 @@ TRAFFIC_TOPIC = "traffic-topic"
 
 
 def value_text(value="value"):
-    """The record value as UTF-8 text (null stays null)."""
+    """The record value as text; null if it is null or not UTF-8."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.when(v.isNotNull(), F.decode(v, "UTF-8"))
+    text = v.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -46,7 +49,8 @@ def decode_traffic_requests(records: DataFrame, dedupe: bool = True) -> DataFram
     strings, fractions, arrays and malformed text give null.
     """
     src = distinct_records(records) if dedupe else records
-    parsed = F.from_json(value_text("value"), "road_id BIGINT")
+    text = value_text("value")
+    parsed = F.from_json(F.when(is_json(text), text), "road_id BIGINT")
     return src.select(
         "partition", "offset", F.col("timestamp").alias("request_ts"), parsed["road_id"].alias("road_id")
     )
@@ -84,7 +88,7 @@ def decode_road_messages(records: DataFrame, dedupe: bool = True) -> tuple[DataF
     elems = F.when(
         F.col("shape") == "array", F.from_json(F.col("text"), T.ArrayType(T.StringType()))
     ).when(F.col("shape") == "object", F.array(F.col("text")))
-    valid_json = F.try_parse_json(F.col("text")).isNotNull()
+    valid_json = is_json(F.col("text"))
     with_elems = shaped.select(
         "partition", "offset", "timestamp", "shape", F.when(valid_json, elems).alias("elems")
     )
