@@ -35,7 +35,7 @@ def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0)
     follow from the lengths of the matches and of what lies between them.
     """
 
-    def place(found: Column) -> Column:
+    def place(found: Column, between: Column) -> Column:
         def step(done: Column, k: Column) -> Column:
             start = done["at"] + F.length(F.get(between, k))
             end = start + F.length(F.get(found, k))
@@ -44,7 +44,6 @@ def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0)
             )
             return F.struct(end.alias("at"), F.concat(done["spans"], F.array(one)).alias("spans"))
 
-        between = F.split(text, pattern)
         none = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {_SPANS})").alias("spans"))
         placed = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), none, step, lambda done: done["spans"])
         if least:
@@ -52,7 +51,9 @@ def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0)
         return F.when(F.size(found) > 0, placed)
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.coalesce(_let(found, place), F.expr(f"cast(array() as {_SPANS})"))
+    # split once for each text, not once for each match
+    placed = _let(found, lambda x: F.when(F.size(x) > 0, _let(F.split(text, pattern), lambda between: place(x, between))))
+    return F.coalesce(placed, F.expr(f"cast(array() as {_SPANS})"))
 
 
 _SPANS = "array<struct<start:int,end:int,kind:int,text:string>>"
