@@ -45,7 +45,8 @@ def fit(docs: DataFrame, sample: int = SAMPLE, size: int = PROFILE) -> dict[str,
     docs = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     share = docs.groupBy(F.col("lang").alias("_lang")).agg((sample / F.count(F.lit(1))).alias("_share"))
     draw = F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(-1))), F.lit(1 << 20)) / (1 << 20)
-    drawn = docs.join(share, F.col("lang") == F.col("_lang")).where(draw < F.col("_share")).select("lang", "text")
+    # one row a language; a join by shuffle would put all texts of a language into one task
+    drawn = docs.join(F.broadcast(share), F.col("lang") == F.col("_lang")).where(draw < F.col("_share")).select("lang", "text")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
