@@ -183,7 +183,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     banded = full.join(firsts, "doc_id", "left_semi").select(
         F.col("doc_id").alias("id"), "n_shingles", F.posexplode("bands").alias("band", "key")
     )
-    banded = banded.withColumn("draw", F.xxhash64("id", "band"))
+    # one order for all bands: members that share many buckets then meet the same few leaders
+    banded = banded.withColumn("draw", F.xxhash64("id"))
     shared = (
         banded.groupBy("band", "key")
         .agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("least"), F.max("draw").alias("most"))
@@ -211,7 +212,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         more = saved(_linked(_open_pairs(members, labels, signatures), sets), "more-links")
         if more.isEmpty():
             break
-        links = links.union(more)
+        links = labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)
     in_class = classes.join(labels, classes["first"] == labels["id"], "left").select(
         "low", "high", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
