@@ -135,7 +135,8 @@ def mix(
     sizes = placed.groupBy("source").agg(F.sum("size").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     targets = saved(source_targets(sizes.withColumn("_place", place), F.col("_place") % 3 + 1, most), "mix-targets")
-    chosen = slots(targets, block, shards, seed).withColumnRenamed("source", "_source")
+    # the slots grow with the words, though they come from one row a source: never broadcast them
+    chosen = slots(targets, block, shards, seed).withColumnRenamed("source", "_source").hint("merge")
     first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
     pieces = placed.where("size > 0").withColumn("_block", F.explode(F.sequence(first, last)))
     begin = F.greatest("start", F.col("_block") * block)
