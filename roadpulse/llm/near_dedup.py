@@ -21,6 +21,8 @@ BANDS, ROWS = 48, 5
 #: Estimates are 0.03 off by standard deviation; pairs this far below the threshold are not looked at.
 MARGIN = 0.13
 _BLOCK = 512
+#: Links a member asks for at a time while links still turn up; these join most components at little cost.
+_FIRST_ASKED = 4
 _SKETCH = "doc_id long, n_shingles long, low long, high long, bands array<long>, signature binary"
 
 
@@ -114,31 +116,34 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _nearest(group: pd.DataFrame) -> pd.DataFrame:
-    """For each asking member of a bucket the four likeliest links to members of other components."""
+def _likely(group: pd.DataFrame, most: int | None) -> pd.DataFrame:
+    """For each asking member of a bucket its ``most`` likeliest links to members of other components, or all likely ones."""
     asks = group["asks"].to_numpy()
-    ids, parts = group["id"].to_numpy(), group["component"].to_numpy()
+    ids, parts, sizes = (group[c].to_numpy() for c in ("id", "component", "n_shingles"))
     marks = np.frombuffer(b"".join(group["signature"]), dtype=np.uint8).reshape(len(group), -1)
     others = np.flatnonzero(~asks)
-    found = []
+    found = [np.empty((0, 2), dtype=np.int64)]
     for i in np.flatnonzero(asks):
-        alike = (marks[others] == marks[i]).mean(axis=1)
-        alike[parts[others] == parts[i]] = 0
-        for j in np.argsort(-alike, kind="stable")[:4]:
-            if alike[j] >= PERCENT / 100 - MARGIN:
-                found.append((min(ids[i], ids[others[j]]), max(ids[i], ids[others[j]])))
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-
-def _open_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame) -> DataFrame:
+        close = 100 * np.minimum(sizes[others], sizes[i]) >= PERCENT * np.maximum(sizes[others], sizes[i])
+        free = others[close & (parts[others] != parts[i])]
+        alike = (marks[free] == marks[i]).mean(axis=1)
+        chosen = np.flatnonzero(alike >= PERCENT / 100 - MARGIN)
+        if most is not None:
+            chosen = chosen[np.argsort(-alike[chosen], kind="stable")[:most]]
+        partners = ids[free[chosen]]
+        found.append(np.column_stack((np.minimum(partners, ids[i]), np.maximum(partners, ids[i]))))
+    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+
+def _open_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame, most: int | None) -> DataFrame:
     """Likely links inside buckets that still hold several components.
 
     Members outside a bucket's largest component ask the whole bucket, one block
-    of it at a time.
+    of it at a time, for ``most`` links a block or for all.
     """
     known = labels.select("id", F.col("component").alias("_own"))
     rows = members.where("n > 3").join(known, "id", "left").select(
-        "band", "key", "id", "n", F.coalesce("_own", "id").alias("component")
+        "band", "key", "id", "n", "n_shingles", F.coalesce("_own", "id").alias("component")
     )
     counts = rows.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("m"))
     largest = (
@@ -152,9 +157,13 @@ def _open_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame) ->
         "block", F.explode(F.sequence(F.lit(0), blocks - 1))
     )
     answering = rows.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    columns = ["band", "key", "block", "id", "component", "signature"]
+    columns = ["band", "key", "block", "id", "component", "n_shingles", "signature"]
     both = asking.select(*columns, F.lit(True).alias("asks")).union(answering.select(*columns, F.lit(False)))
-    return both.groupBy("band", "key", "block").applyInPandas(_nearest, "a long, b long").distinct()
+
+    def likely(group: pd.DataFrame) -> pd.DataFrame:
+        return _likely(group, most)
+
+    return both.groupBy("band", "key", "block").applyInPandas(likely, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -172,7 +181,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     the bucket, so the pairs grow with the members and not with their square.
     Where that leaves a bucket in several components, members outside the
     largest one are compared with all others by signature, and the likeliest
-    links are confirmed, until no link turns up.
+    links are confirmed, until no link turns up. Then every likely pair that is
+    still in two components is compared in full, so that many partners just
+    below the threshold can't hide one above it.
     """
     sketches = saved(_sketches(docs), "sketches")
     full = sketches.where("n_shingles > 0 and doc_id is not null")
@@ -207,12 +218,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     signatures = sketches.select(F.col("doc_id").alias("id"), "signature")
     links = saved(_linked(pairs, sets), "links")
+    labels, most = components(links), _FIRST_ASKED
     while True:
-        labels = components(links)
-        more = saved(_linked(_open_pairs(members, labels, signatures), sets), "more-links")
-        if more.isEmpty():
+        more = saved(_linked(_open_pairs(members, labels, signatures, most), sets), "more-links")
+        found = not more.isEmpty()
+        if found:
+            labels = components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+        if most is None:
             break
-        links = labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)
+        if not found:
+            most = None
     in_class = classes.join(labels, classes["first"] == labels["id"], "left").select(
         "low", "high", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
