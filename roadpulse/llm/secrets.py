@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from .common import documents, saved
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
-#: Runs that may be random strings; those of letters alone are ordinary long words and serve as the control.
+#: Runs that may be random strings.
 RUN = "[A-Za-z0-9+/_-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 
@@ -23,6 +24,18 @@ _ALPHABETS = [_DIGITS + "abcdef", _DIGITS + _SMALL, _DIGITS + _SMALL.upper(), _D
 CUTOFF = 7.81
 FALSE_SHARE = 0.05
 
+#: Ordinary strings: letters in per mille of English text, none under 5 so that other languages fit too, and
+#: a change between capitals, small letters, digits and signs after one character in five.
+_LETTERS = dict(zip(_SMALL, (82, 15, 28, 43, 127, 22, 20, 61, 70, 5, 8, 40, 24, 67, 75, 19, 5, 60, 63, 91, 28, 10, 24, 5, 20, 5), strict=True))
+_CHARACTERS = _DIGITS + _SMALL + "+/_-"
+_LOGS = [
+    math.log(_LETTERS[c] / sum(_LETTERS.values()) if c in _LETTERS else 1 / 10 if c in _DIGITS else 1 / 4) for c in _CHARACTERS
+]
+_KIND_RUN = "[0-9]+|[A-Z]+|[a-z]+|[+/_-]+"
+_STAY, _CHANGE = math.log(0.8), math.log(0.2 / 3)
+#: Strings less likely than this power of 1/e to be ordinary count as equal.
+_MOST = 99
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
@@ -59,6 +72,33 @@ def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0)
 _SPANS = "array<struct<start:int,end:int,kind:int,text:string>>"
 
 
+def _alphabet(token: Column) -> Column:
+    """The alphabet that a string's characters suggest."""
+    return (
+        F.when(token.rlike("^[0-9a-f]+$"), _ALPHABETS[0])
+        .when(token.rlike("^[0-9a-z]+$"), _ALPHABETS[1])
+        .when(token.rlike("^[0-9A-Z]+$"), _ALPHABETS[2])
+        .otherwise(_ALPHABETS[3])
+    )
+
+
+def strangeness(token: Column) -> Column:
+    """The whole number s for which an ordinary string looks as random as this one with a chance of exp(-s) at most.
+
+    An ordinary string is x times likelier as a random one than as an ordinary
+    one with a chance of 1/x at most, whatever its length; the choice among the
+    alphabets makes that 4/x.
+    """
+    logs = F.array(*map(F.lit, _LOGS))
+    letters = F.aggregate(
+        F.split(F.lower(token), ""), F.lit(0.0), lambda t, c: t + F.get(logs, F.position(c, F.lit(_CHARACTERS)) - 1)
+    )
+    changes = F.size(F.regexp_extract_all(token, F.lit(_KIND_RUN), F.lit(0))) - 1
+    ordinary = letters + changes * _CHANGE + (F.length(token) - 1 - changes) * _STAY
+    random = -F.length(token) * F.log(F.length(_alphabet(token)).cast("double"))
+    return F.greatest(F.lit(0), F.least(F.lit(_MOST), F.floor(random - ordinary - math.log(len(_ALPHABETS))).cast("int")))
+
+
 def randomness(token: Column) -> Column:
     """How far a string is from a uniformly random one over the alphabet that its characters suggest.
 
@@ -66,13 +106,6 @@ def randomness(token: Column) -> Column:
     chi-squared statistic of the alphabet's uniformity), runs in the lower and
     upper half of the alphabet, and correlation of neighbours.
     """
-    alphabet = (
-        F.when(token.rlike("^[0-9a-f]+$"), _ALPHABETS[0])
-        .when(token.rlike("^[0-9a-z]+$"), _ALPHABETS[1])
-        .when(token.rlike("^[0-9A-Z]+$"), _ALPHABETS[2])
-        .otherwise(_ALPHABETS[3])
-    )
-
     def tests(codes: Column, size: Column) -> Column:
         n = F.size(codes).cast("double")
         k = size.cast("double")
@@ -95,18 +128,17 @@ def randomness(token: Column) -> Column:
         codes = F.transform(F.split(token, ""), lambda c: F.position(c, letters) - 1)
         return _let(codes, lambda x: tests(x, F.length(letters)))
 
-    return _let(alphabet, coded)
+    return _let(_alphabet(token), coded)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """doc_id and the found spans of each document, in order: those of known forms, and random strings.
 
     ``found`` and ``random`` are arrays of start, end, kind (place in KINDS) and
-    text. A null or empty text has none. A random string has a digit and a
-    letter, passes the tests and lies in no span of a known form. What share of
-    ordinary long words passes is measured for each range of lengths over all
-    documents; where that would make more than a twentieth of the finds false,
-    as for short strings, none is reported.
+    text. A null or empty text has none. A random string has a letter, passes
+    the tests and lies in no span of a known form. Each string has its own chance
+    of being an ordinary one; over all strings, the least likely are reported as
+    far as no more than a twentieth of the finds is expected to be false.
     """
     text = F.coalesce("text", F.lit(""))
     none = F.expr(f"cast(array() as {_SPANS})")
@@ -124,31 +156,18 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         outside,
         lambda r: F.struct(
             r.alias("span"),
-            (r["text"].rlike("[0-9]") & r["text"].rlike("[A-Za-z]")).alias("mixed"),
-            r["text"].rlike("^[A-Za-z]+$").alias("word"),
-            F.floor(F.log2((r["end"] - r["start"]).cast("double")) * 2).cast("int").alias("band"),
-            (randomness(r["text"]) <= CUTOFF).alias("passed"),
+            F.when(r["text"].rlike("[A-Za-z]") & (randomness(r["text"]) <= CUTOFF), strangeness(r["text"])).otherwise(0).alias("strange"),
         ),
     )
     rows = saved(rows.select("doc_id", "found", tested.alias("tested")), "secret-spans")
 
-    def count(condition: Column) -> Column:
-        return F.count_if(condition).cast("double")
-
-    one = F.col("one")
-    bands = (
-        rows.select(F.explode("tested").alias("one"))
-        .groupBy(one["band"].alias("band"))
-        .agg(
-            (count(one["word"] & one["passed"]) / F.greatest(count(one["word"]), F.lit(1.0))).alias("by_chance"),
-            count(one["mixed"]).alias("mixed"),
-            count(one["mixed"] & one["passed"]).alias("passed"),
-        )
-        .where((F.col("passed") > 0) & (F.col("by_chance") * F.col("mixed") <= FALSE_SHARE * F.col("passed")))
-        .collect()  # two rows for each doubling of the length
-    )
-    good = F.array(*[F.lit(int(r["band"])) for r in bands]).cast("array<int>")
-    random = F.filter("tested", lambda t: t["mixed"] & t["passed"] & F.array_contains(good, t["band"]))
+    counts = rows.select(F.explode("tested.strange").alias("strange")).groupBy("strange").count().collect()  # 100 rows at most
+    total, finds, least = sum(r["count"] for r in counts), 0, _MOST + 1
+    for strange, n in sorted(((r["strange"], r["count"]) for r in counts), reverse=True):
+        finds += n
+        if math.exp(-strange) * total <= FALSE_SHARE * finds:
+            least = strange
+    random = F.filter("tested", lambda t: t["strange"] >= least)
     return rows.select("doc_id", "found", F.transform(random, lambda t: t["span"]).alias("random"))
 
 
