@@ -68,7 +68,7 @@ def repeated_words(words: Column) -> Column:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """Adds the counts that quality rules use: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words.
+    """Adds the counts that quality rules use: n_words, word_chars, n_symbols, n_lines_with_words, n_dup_lines, n_repeat_words.
 
     A null text counts as empty. Input columns of these names are replaced.
     """
@@ -83,13 +83,20 @@ def measured(docs: DataFrame) -> DataFrame:
             repeated_words(w).alias("n_repeat_words"),
         ),
     )
-    dup = _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-    own = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    line_counts = _let(
+        lines,
+        lambda x: F.struct(
+            F.size(x).cast("long").alias("n_lines_with_words"),
+            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        ),
+    )
+    own = ["n_words", "word_chars", "n_symbols", "n_lines_with_words", "n_dup_lines", "n_repeat_words"]
     return (
         docs.drop(*own)
-        .withColumns({"_counts": counts, "n_symbols": occurrences(text, _SYMBOLS), "n_dup_lines": dup})
+        .withColumns({"_counts": counts, "_lines": line_counts, "n_symbols": occurrences(text, _SYMBOLS)})
         .withColumns({c: F.col(f"_counts.{c}") for c in ("n_words", "word_chars", "n_repeat_words")})
-        .drop("_counts")
+        .withColumns({c: F.col(f"_lines.{c}") for c in ("n_lines_with_words", "n_dup_lines")})
+        .drop("_counts", "_lines")
     )
 
 
@@ -100,7 +107,7 @@ def rules() -> dict[str, Column]:
         "symbols": F.col("n_symbols") > 0.4 * words,
         "exclamations": occurrences(F.coalesce("text", F.lit("")), "!") > 0.5 * words,
         "word_length": (F.col("word_chars") > 25 * words) | (F.col("word_chars") < 1.5 * words),
-        "repeated_lines": F.col("n_dup_lines") > 0.2 * words,
+        "repeated_lines": F.col("n_dup_lines") > 0.2 * F.col("n_lines_with_words"),
     }
 
 
