@@ -209,9 +209,11 @@ def _read_segments(rows: DataFrame, segments: DataFrame) -> DataFrame:
     return blocks.cogroup(segments.groupBy("tree", "block")).applyInArrow(read, schema)
 
 
-def _proofs(rows: DataFrame, tiers: list[DataFrame], above: DataFrame) -> DataFrame:
-    """The proof of each row, from its leaf to the top of its tree and on by the tree's steps ``above``."""
-    starts = _tops(tiers).join(above, "tree").select("tree", F.lower(F.hex("top")).alias("tree_top"), "above")
+def _proofs(rows: DataFrame, tiers: list[DataFrame], above: DataFrame | None = None) -> DataFrame:
+    """The proof of each row, from its leaf to the top of its tree and on by the tree's steps ``above``, if any."""
+    tops = _tops(tiers)
+    tops = tops.withColumn("above", F.array().cast("array<string>")) if above is None else tops.join(above, "tree")
+    starts = tops.select("tree", F.lower(F.hex("top")).alias("tree_top"), "above")
     known = None
     for tier in reversed(range(len(tiers))):
         segments = tiers[tier].drop("top")
@@ -251,8 +253,7 @@ def prove(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     tiers = _grown(leaves)
     sources = _tops(tiers).select(F.lit("").alias("tree"), F.struct(F.col("tree").alias("name")).alias("row"), "top")
     sources = _placed(sources, ["row.name"]).withColumn("digest", F.col("top"))
-    start = docs.sparkSession.range(1).select(F.lit("").alias("tree"), F.array().cast("array<string>").alias("above"))
-    upper = _proofs(sources, _grown(sources), start)
+    upper = _proofs(sources, _grown(sources))
     upper = saved(upper.select("row.name", F.col("tree_top").alias("root"), "proof"), "source-proofs")
     root = upper.select("root").first()
     proofs = _proofs(leaves, tiers, upper.select(F.col("name").alias("tree"), F.col("proof").alias("above")))
