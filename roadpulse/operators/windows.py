@@ -2,11 +2,9 @@
 
 ``count_over_time`` evaluates, at every whole multiple ``t`` of ``step`` since
 the epoch, the number of entries with time in ``(t - range, t]`` per label
-group, emitting only non-zero counts. Spark windows are ``[start, end)``, so
-windows start 1 microsecond after ``t - range`` and ``eval_ts`` is the window
-end minus 1 microsecond. Each entry is expanded into ``range / step`` windows
-and counted with partial aggregation, so a hot label group costs one partial
-row per task and window.
+group, emitting only non-zero counts. Entries are first counted per step and group,
+with partial aggregation, so a hot label group costs one partial row per task
+and step; only these counts are then copied into the windows they belong to.
 """
 
 from __future__ import annotations
@@ -27,25 +25,41 @@ def duration_us(text: str) -> int:
     return int(n) * _US[unit]
 
 
-def _us_text(us: int) -> str:
-    return f"{us} microseconds"
+def step_end(ts: Column, step: str) -> Column:
+    """The end of the step that a time lies in; steps include their end."""
+    us = F.unix_micros(ts)
+    return F.timestamp_micros(us + F.pmod(-us, F.lit(duration_us(step))))
+
+
+def trailing_sums(
+    counts: DataFrame, by: Sequence[str], range_: str, step: str, ts: str = "eval_ts", name: str = "entry_count"
+) -> DataFrame:
+    """Counts per step (``ts``, ``name`` and the groups ``by``) added up over the trailing ``range_`` at every step.
+
+    ``range_`` is a whole number of steps.
+    """
+    r, s = duration_us(range_), duration_us(step)
+    if r % s:
+        raise ValueError(f"{range_} is no whole number of steps of {step}")
+    later = F.transform(
+        F.sequence(F.lit(0), F.lit(r // s - 1)), lambda k: F.timestamp_micros(F.unix_micros(F.col(ts)) + k * F.lit(s))
+    )
+    copied = counts.select(F.explode(later).alias("eval_ts"), *by, F.col(name).alias("_n"))
+    return copied.groupBy("eval_ts", *by).agg(F.sum("_n").alias(name))
 
 
 def count_over_time(
     entries: DataFrame,
-    by: Sequence[str | Column],
+    by: Sequence[str],
     range_: str,
     step: str,
     ts: str = "ts",
     name: str = "entry_count",
 ) -> DataFrame:
     """Entries per group in the trailing ``range_`` at every ``step``; zero counts absent."""
-    r, s = duration_us(range_), duration_us(step)
-    offset = (1 - r) % s
-    w = F.window(F.col(ts), _us_text(r), _us_text(s), _us_text(offset))
-    counted = entries.groupBy(w.alias("w"), *by).agg(F.count(F.lit(1)).alias(name))
-    eval_ts = F.timestamp_micros(F.unix_micros(F.col("w.end")) - F.lit(1))
-    return counted.select(eval_ts.alias("eval_ts"), *[c for c in counted.columns if c not in ("w", name)], name)
+    end = step_end(F.col(ts), step).alias("eval_ts")
+    counts = entries.where(F.col(ts).isNotNull()).groupBy(end, *by).agg(F.count(F.lit(1)).alias(name))
+    return counts if range_ == step else trailing_sums(counts, by, range_, step, name=name)
 
 
 def step_grid(spark, start: str, end: str, step: str) -> DataFrame:
