@@ -10,9 +10,10 @@ from __future__ import annotations
 from types import ModuleType
 
 from roadpulse.plans import api_usage, app_logs, log_panels, readings, roads, routes, task_logs, text, traffic, warehouse
+from roadpulse.streaming import alerts
 from roadpulse.streaming import jobs as streaming
 
-_MODULES: tuple[ModuleType, ...] = (routes, readings, traffic, warehouse, roads, api_usage, app_logs, log_panels, task_logs, text, streaming)
+_MODULES: tuple[ModuleType, ...] = (routes, readings, traffic, warehouse, roads, api_usage, app_logs, log_panels, task_logs, text, streaming, alerts)
 
 # Shared fragments, not queries of their own.
 _FRAGMENTS = {"CHOSEN_ROUTE_SQL", "GEODESIC_SQL", "KEPT_POINTS_SQL", "ENTRIES_SQL", "TASK_ENTRIES_SQL", "OBSERVATIONS_SQL"}

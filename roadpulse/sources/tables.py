@@ -22,6 +22,7 @@ TABLES = (
     "api_calls",
     "app_log_records",
     "task_log_lines",
+    "traffic_history",
     "documents",
     "pages",
 )

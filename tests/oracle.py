@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = (
     "roads", "probes", "map_elements", "road_messages", "traffic_requests", "route_responses",
     "weather_responses", "flow_responses", "api_calls", "app_log_records", "task_log_lines",
-    "documents", "pages",
+    "documents", "pages", "traffic_history", "weather_history",
 )
 
 
