@@ -58,6 +58,27 @@ def geodesic_m(lat1, lon1, lat2, lon2) -> Column:
     return F.hypot(north, east)
 
 
+def earth_position(lat, lon) -> tuple[Column, Column, Column]:
+    """A point's place in space, in metres from the Earth's centre; near points have near places everywhere."""
+    phi, lam = (_col(d) * F.lit(_DEG) for d in (lat, lon))
+    _, n = radii_of_curvature(lat)
+    across = n * F.cos(phi)
+    return across * F.cos(lam), across * F.sin(lam), n * F.lit(1.0 - WGS84_E2) * F.sin(phi)
+
+
+def exact_geodesic_m(lat1, lon1, lat2, lon2) -> Column:
+    """Ellipsoidal distance in metres, also at the poles and across 180 degrees.
+
+    The straight line through the Earth is exact; it is bent to the mean radius of
+    curvature halfway, which is off by less than 1 in 10 million up to 100 km.
+    """
+    ends = zip(earth_position(lat1, lon1), earth_position(lat2, lon2), strict=True)
+    chord = F.sqrt(sum(((a - b) * (a - b) for a, b in ends), F.lit(0.0)))
+    m, n = radii_of_curvature((_col(lat1) + _col(lat2)) / F.lit(2.0))
+    diameter = F.lit(2.0) * F.sqrt(m * n)
+    return diameter * F.asin(F.least(chord / diameter, F.lit(1.0)))
+
+
 def local_plane(lat0, lon0, lat, lon) -> tuple[Column, Column]:
     """East and north offsets in metres of (lat, lon) from (lat0, lon0).
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.geo import geodesic_m, sampling_interval_m
+from roadpulse.functions.geo import exact_geodesic_m, sampling_interval_m
 from roadpulse.functions.replies import choose_reply, parse_route
 from roadpulse.operators.thinning import kept_points
 from roadpulse.sources.tables import read_table
@@ -60,7 +60,7 @@ def route_hop_frame(route_responses: DataFrame) -> DataFrame:
         F.slice("points", 2, F.greatest(F.size("points"), F.lit(1))),
         lambda p, i: F.struct(
             (i + 1).alias("point_idx"),
-            geodesic_m(
+            exact_geodesic_m(
                 F.get(F.col("points"), i)["latitude"],
                 F.get(F.col("points"), i)["longitude"],
                 p["latitude"],

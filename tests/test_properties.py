@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import mismatch
-from roadpulse.functions.geo import geodesic_m
+from roadpulse.functions.geo import exact_geodesic_m, geodesic_m
 from roadpulse.operators.thinning import kept_points
 from roadpulse.plans import api_usage, app_logs, roads, traffic, warehouse
 from roadpulse.plans.reference_sql import reference_sql
@@ -77,6 +77,22 @@ def test_distance_matches_vincenty(spark):
         assert abs(m - ref) <= max(1e-6 * ref, 1e-3), (a, b, c, d, m, ref)
 
 
+def test_exact_distance_matches_vincenty_everywhere(spark):
+    rng = random.Random(8)
+    hops = []
+    for _ in range(3000):
+        lat, lon = rng.choice([rng.uniform(-90, 90), rng.uniform(89.5, 90), 0.0]), rng.choice([rng.uniform(-180, 180), 179.9])
+        d = 10 ** rng.uniform(0, 5)
+        lat2 = min(lat + math.degrees(rng.uniform(-d, d) / 6.4e6), 90.0)
+        east = math.degrees(rng.uniform(-d, d) / (6.4e6 * max(math.cos(math.radians(lat)), 1e-3)))
+        hops.append((lat, lon, lat2, ((lon + max(-90, min(east, 90)) + 180) % 360) - 180))
+    df = spark.createDataFrame(hops, "a double, b double, c double, d double")
+    got = [r.m for r in df.select(exact_geodesic_m("a", "b", "c", "d").alias("m")).collect()]
+    for hop, m in zip(hops, got):
+        ref = vincenty(*hop)
+        assert abs(m - ref) <= 1e-6 * ref + 1e-7, (hop, m, ref)
+
+
 def test_walk_equals_plain_loop(spark):
     rng = random.Random(11)
     routes, expected = [], []
