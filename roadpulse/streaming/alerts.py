@@ -20,8 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from roadpulse.operators.spells import spells
 from roadpulse.plans.readings import SEVERE, congestion
 from roadpulse.session import job_folder, use_utc
-from roadpulse.sources.tables import read_table
-from roadpulse.streaming.common import file_stream, run_until_caught_up
+from roadpulse.streaming.common import run_until_caught_up, table_stream
 
 GAP_US = 20 * 60 * 1_000_000
 #: How far behind a road's newest severe reading others are kept, and how long a quiet road's state.
@@ -107,9 +106,7 @@ def stream_congestion_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All alerts after streaming the whole traffic history."""
     use_utc(spark)
     folder = job_folder(spark, "congestion-alerts")
-    schema = read_table(spark, tables_dir, "traffic_history").schema
-    history = file_stream(spark, f"{tables_dir.rstrip('/')}/traffic_history.parquet", schema)
-    congestion_alerts(history, f"{folder}/reports", f"{folder}/checkpoint")
+    congestion_alerts(table_stream(spark, tables_dir, "traffic_history"), f"{folder}/reports", f"{folder}/checkpoint")
     return final_alerts(spark, f"{folder}/reports")
 
 

@@ -10,13 +10,14 @@ re-run after a failure adds nothing twice.
 from __future__ import annotations
 
 import os
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from roadpulse.session import local_path
+from roadpulse.sources.tables import read_table
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -58,28 +59,26 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def append_batch(path: str):
-    """A foreachBatch sink appending each batch with its id, for last-write-wins reads."""
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One of the input tables as a stream."""
+    return file_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", read_table(spark, tables_dir, name).schema)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
-    return write
+def add_summary(path: str, summarise: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch sink that stores a summary of each batch, for summaries that add up on reading.
 
+    Each attempt at a batch is marked, so one that is run again after a failure replaces the first.
+    """
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
-    """The row of the highest batch id per key from an ``append_batch`` sink."""
-    with_batch = T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])
-    rows = spark.read.schema(with_batch).parquet(path)
-    best = rows.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("_batch").desc())))
-    return best.filter("_r = 1").drop("_r", "_batch")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        marks = (F.lit(v).cast("bigint").alias(n) for n, v in (("_batch", batch_id), ("_attempt", time.time_ns())))
+        summarise(batch).select("*", *marks).write.mode("append").parquet(path)
 
+    return write
 
-def compact_sink(spark: SparkSession, sink: str, keys: list[str], schema, dest: str) -> DataFrame:
-    """Write the latest row per key of an ``append_batch`` sink to a new folder ``dest``.
 
-    Readers then read ``dest`` instead of the growing sink; the sink itself is
-    left as it is.
-    """
-    latest_rows(spark, sink, keys, schema).write.mode("errorifexists").parquet(dest)
-    return spark.read.schema(schema).parquet(dest)
+def read_summaries(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored summaries of all batches, each from its last attempt."""
+    rows = spark.read.schema(f"{schema}, _batch bigint, _attempt bigint").parquet(path)
+    last = rows.groupBy("_batch").agg(F.max("_attempt").alias("_attempt"))
+    return rows.join(last, ["_batch", "_attempt"], "left_semi").drop("_batch", "_attempt")

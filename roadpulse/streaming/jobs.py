@@ -7,15 +7,13 @@ equal those of one uninterrupted run.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roadpulse import schemas
-from roadpulse.functions.logs import MAX_LATENESS
 from roadpulse.operators.keyed_append import read_stored
+from roadpulse.operators.windows import step_end, trailing_sums
 from roadpulse.plans import api_usage
 from roadpulse.plans import app_logs as app_logs_sql
 from roadpulse.plans import warehouse as warehouse_sql
@@ -26,7 +24,7 @@ from roadpulse.plans.warehouse import Warehouse, load_observations, point_reject
 from roadpulse.session import job_folder, use_utc
 from roadpulse.sources.messages import decode_traffic_requests, tail_messages, value_text
 from roadpulse.sources.tables import read_table
-from roadpulse.streaming.common import append_batch, file_stream, latest_rows, run_until_caught_up
+from roadpulse.streaming.common import add_summary, read_summaries, run_until_caught_up, table_stream
 
 TRAILING = "5 minutes"
 EVERY = "1 minute"
@@ -35,7 +33,7 @@ EVERY = "1 minute"
 # ---- roads -------------------------------------------------------------------------------------
 
 
-def road_ingest(spark: SparkSession, source: str, schema, wh: Warehouse, checkpoint: str, max_files: int | None = None) -> None:
+def road_ingest(messages: DataFrame, wh: Warehouse, checkpoint: str) -> None:
     """Load road topic records into the catalogue, one replay-safe append per micro-batch."""
 
     def load(batch: DataFrame, _batch_id: int) -> None:
@@ -43,24 +41,20 @@ def road_ingest(spark: SparkSession, source: str, schema, wh: Warehouse, checkpo
         write_rejects(batch.sparkSession, wh, "road_messages", rejects, ["partition", "offset", "pos"])
         append_roads(batch.sparkSession, wh, cands)
 
-    stream = file_stream(spark, source, schema, max_files)
-    run_until_caught_up(stream.writeStream.foreachBatch(load), checkpoint)
+    run_until_caught_up(messages.writeStream.foreachBatch(load), checkpoint)
 
 
 # ---- traffic -----------------------------------------------------------------------------------
 
 
 def traffic_enrich(
-    spark: SparkSession,
-    source: str,
-    schema,
+    messages: DataFrame,
     roads: DataFrame,
     route: DataFrame,
     weather: DataFrame,
     flow: DataFrame,
     wh: Warehouse,
     checkpoint: str,
-    max_files: int | None = None,
 ) -> None:
     """Turn each micro-batch of requests into weather rows, then traffic rows."""
 
@@ -81,118 +75,82 @@ def traffic_enrich(
         bad_points = point_rejects(b_route, b_flow, points=points)
         write_rejects(s, wh, "flow_points", bad_points, ["req_partition", "req_offset", "point_idx"])
 
-    stream = file_stream(spark, source, schema, max_files)
-    run_until_caught_up(stream.writeStream.foreachBatch(load), checkpoint)
+    run_until_caught_up(messages.writeStream.foreachBatch(load), checkpoint)
 
 
 # ---- log metrics -------------------------------------------------------------------------------
 
-LOG_METRIC_SCHEMA = T.StructType([
-    T.StructField("eval_ts", T.TimestampType()),
-    T.StructField("job", T.StringType()),
-    T.StructField("component", T.StringType()),
-    T.StructField("stage", T.StringType()),
-    T.StructField("entry_count", T.LongType()),
-])
+_METRIC_KEYS = ["job", "component", "stage"]
+MINUTE_COUNTS = "minute timestamp, job string, component string, stage string, n bigint"
 
 
-def log_metrics(spark: SparkSession, source: str, schema, sink: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Five-minute trailing counts per (job, component, stage), kept current.
+def log_metrics(records: DataFrame, sink: str, checkpoint: str) -> None:
+    """Counts of a stream of application records per minute, job, component and stage.
 
-    The watermark equals the accepted lateness, so state of windows that can no
-    longer change is released; updated windows are appended per batch and the
-    latest value per window wins on read.
+    Each batch adds its own counts, so nothing is held in memory between batches. Whether
+    a record is too late is told by its arrival alone: one dated ahead doesn't
+    shut out others.
     """
-    entries = app_entries(file_stream(spark, source, schema, max_files))
-    w = F.window("ts", TRAILING, EVERY, "1 microsecond")
-    counts = (
-        entries.withWatermark("ts", MAX_LATENESS)
-        .groupBy(w.alias("w"), "job", "component", "stage")
-        .agg(F.count(F.lit(1)).alias("entry_count"))
-        .select(
-            F.timestamp_micros(F.unix_micros(F.col("w.end")) - F.lit(1)).alias("eval_ts"),
-            "job",
-            "component",
-            "stage",
-            "entry_count",
-        )
+
+    def counts(batch: DataFrame) -> DataFrame:
+        minute = step_end(F.col("ts"), EVERY).alias("minute")
+        return app_entries(batch).groupBy(minute, *_METRIC_KEYS).agg(F.count(F.lit(1)).alias("n"))
+
+    run_until_caught_up(records.writeStream.foreachBatch(add_summary(sink, counts)), checkpoint)
+
+
+def log_metrics_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The trailing five-minute counts as of the last batch."""
+    return trailing_sums(read_summaries(spark, sink, MINUTE_COUNTS), _METRIC_KEYS, TRAILING, EVERY, "minute", "n").select(
+        "eval_ts", *_METRIC_KEYS, F.col("n").alias("entry_count")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(append_batch(sink))
-    run_until_caught_up(writer, checkpoint)
 
 
 # ---- API status --------------------------------------------------------------------------------
 
-STATUS_STATE = T.StructType([
-    T.StructField("count", T.LongType()),
-    T.StructField("last_ok_us", T.LongType()),
-    T.StructField("last_ok_id", T.LongType()),
-    T.StructField("fail_keys", T.StringType()),
-])
-STATUS_OUT = T.StructType([
-    T.StructField("day", T.DateType()),
-    T.StructField("api", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("failures", T.LongType()),
-])
+CALL_SUMMARIES = "day date, api string, successes bigint, failed boolean, call struct<called_at: timestamp, call_id: bigint>"
+_SERVICE_DAY = ["day", "api"]
 
 
-def _status_update(key, batches, state):
-    """Fold a (day, api) group's new calls into (count, last success, failures after it).
+def summarise_calls(calls: DataFrame) -> DataFrame:
+    """What a batch of calls says about each day and service, in rows that add up in any order.
 
-    The state keeps only the failures ordered after the latest success, so late
-    calls land in their place by (called_at, call_id) whatever batch brings them.
+    One row has the number of successes and the latest one; one more row follows for each failure after it.
+    Earlier failures can't matter any more, whatever arrives later.
     """
-    if state.exists:
-        count, last_us, last_id, keys = state.get
-        fails = {tuple(map(int, k.split(":"))) for k in keys.split(",") if k}
-        last = (last_us, last_id) if last_us is not None else None
-    else:
-        count, last, fails = 0, None, set()
-    for pdf in batches:
-        for us, cid, ok in zip(pdf["_us"].tolist(), pdf["call_id"].tolist(), pdf["ok"].tolist()):
-            k = (int(us), int(cid))
-            if ok:
-                count += 1
-                if last is None or k > last:
-                    last = k
-                    fails = {f for f in fails if f > k}
-            elif last is None or k > last:
-                fails.add(k)
-    state.update((
-        count,
-        last[0] if last else None,
-        last[1] if last else None,
-        ",".join(f"{a}:{b}" for a, b in sorted(fails)),
-    ))
-    yield pd.DataFrame({"day": [key[0]], "api": [key[1]], "count": [count], "failures": [len(fails)]})
-
-
-def api_status(spark: SparkSession, source: str, schema, sink: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Per (day, api): successes, failure streak after the latest call; checkpointed state."""
-    calls = file_stream(spark, source, schema, max_files)
-    tracked = calls.filter(F.col("api").isin(*api_usage.TRACKED_APIS)).select(
-        "call_id",
-        F.to_date("called_at").alias("day"),
-        "api",
-        F.unix_micros("called_at").alias("_us"),
-        F.coalesce(F.col("status") == 200, F.lit(False)).alias("ok"),
+    tracked = api_usage.tracked_calls(calls).withColumn("call", F.struct("called_at", "call_id"))
+    latest = tracked.groupBy(*_SERVICE_DAY).agg(
+        F.count_if("ok").alias("successes"), F.max(F.when(F.col("ok"), F.col("call"))).alias("latest")
     )
-    status = tracked.groupBy("day", "api").applyInPandasWithState(
-        _status_update, STATUS_OUT, STATUS_STATE, "update", GroupStateTimeout.NoTimeout
+    failures = tracked.where(~F.col("ok")).join(latest, _SERVICE_DAY).where(_after_latest())
+    return latest.select(*_SERVICE_DAY, "successes", F.lit(False).alias("failed"), F.col("latest").alias("call")).union(
+        failures.select(*_SERVICE_DAY, F.lit(0).cast("bigint"), F.lit(True), "call")
     )
-    writer = status.writeStream.outputMode("update").foreachBatch(append_batch(sink))
-    run_until_caught_up(writer, checkpoint)
+
+
+def _after_latest() -> Column:
+    return F.col("latest").isNull() | (F.col("call") > F.col("latest"))
+
+
+def api_status(calls: DataFrame, sink: str, checkpoint: str) -> None:
+    """Keeps the summaries of a stream of service calls."""
+    run_until_caught_up(calls.writeStream.foreachBatch(add_summary(sink, summarise_calls)), checkpoint)
 
 
 def api_status_table(spark: SparkSession, sink: str, calls: DataFrame) -> DataFrame:
-    """Final status rows, with (0, 0, false) for days without tracked calls."""
-    latest = latest_rows(spark, sink, ["day", "api"], STATUS_OUT)
-    out = api_usage.day_grid(calls).join(latest, ["day", "api"], "left")
+    """Status rows as of the last batch, with (0, 0, false) for days without tracked calls."""
+    summaries = read_summaries(spark, sink, CALL_SUMMARIES)
+    latest = summaries.groupBy(*_SERVICE_DAY).agg(
+        F.sum("successes").alias("count"), F.max(F.when(~F.col("failed"), F.col("call"))).alias("latest")
+    )
+    streaks = (
+        summaries.where("failed").join(latest, _SERVICE_DAY).where(_after_latest())
+        .groupBy(*_SERVICE_DAY).agg(F.count(F.lit(1)).alias("failures"))
+    )
+    out = api_usage.day_grid(calls).join(latest, _SERVICE_DAY, "left").join(streaks, _SERVICE_DAY, "left")
     failures = F.coalesce(F.col("failures"), F.lit(0)).cast("bigint")
     return out.select(
-        "day",
-        "api",
+        *_SERVICE_DAY,
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         failures.alias("failures"),
         (failures > api_usage.DOWN_AFTER).alias("is_down"),
@@ -210,7 +168,7 @@ TAIL_SCHEMA = T.StructType([
 ])
 
 
-def message_tail_stream(spark: SparkSession, source: str, schema, folder: str, n: int = 10, max_files: int | None = None) -> None:
+def message_tail_stream(messages: DataFrame, folder: str, n: int = 10) -> None:
     """Keep the last ``n`` records of a topic: each batch merges its top ``n`` with the kept ones."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -225,22 +183,16 @@ def message_tail_stream(spark: SparkSession, source: str, schema, folder: str, n
             fresh = fresh.unionByName(kept)
         tail_messages(fresh, n).write.mode("overwrite").parquet(f"{folder}/tail-{batch_id}")
 
-    stream = file_stream(spark, source, schema, max_files)
-    run_until_caught_up(stream.writeStream.foreachBatch(merge), f"{folder}/checkpoint")
+    run_until_caught_up(messages.writeStream.foreachBatch(merge), f"{folder}/checkpoint")
 
 
 # ---- jobs over the given tables ----------------------------------------------------------------
 
 
-def _source(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
-
-
 def stream_road_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalogue after streaming the whole road topic into it."""
     wh = seeded_warehouse(spark, tables_dir)
-    schema = read_table(spark, tables_dir, "road_messages").schema
-    road_ingest(spark, _source(tables_dir, "road_messages"), schema, wh, job_folder(spark, "road-ingest-checkpoint"))
+    road_ingest(table_stream(spark, tables_dir, "road_messages"), wh, job_folder(spark, "road-ingest-checkpoint"))
     return read_stored(spark, wh.roads_path, schemas.ROADS)
 
 
@@ -250,11 +202,8 @@ def stream_traffic_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(job_folder(spark, "enrich"))
     roads = read_table(spark, tables_dir, "roads")
     roads.write.mode("overwrite").parquet(wh.roads_path)
-    schema = read_table(spark, tables_dir, "traffic_requests").schema
     traffic_enrich(
-        spark,
-        _source(tables_dir, "traffic_requests"),
-        schema,
+        table_stream(spark, tables_dir, "traffic_requests"),
         roads,
         read_table(spark, tables_dir, "route_responses"),
         read_table(spark, tables_dir, "weather_responses"),
@@ -269,18 +218,16 @@ def stream_log_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final five-minute trailing counts after streaming all application records."""
     use_utc(spark)
     folder = job_folder(spark, "log-metrics")
-    schema = read_table(spark, tables_dir, "app_log_records").schema
-    log_metrics(spark, _source(tables_dir, "app_log_records"), schema, f"{folder}/sink", f"{folder}/checkpoint")
-    return latest_rows(spark, f"{folder}/sink", ["eval_ts", "job", "component", "stage"], LOG_METRIC_SCHEMA)
+    log_metrics(table_stream(spark, tables_dir, "app_log_records"), f"{folder}/counts", f"{folder}/checkpoint")
+    return log_metrics_table(spark, f"{folder}/counts")
 
 
 def stream_api_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final daily status per service after streaming all calls."""
     use_utc(spark)
     folder = job_folder(spark, "api-status")
-    calls = read_table(spark, tables_dir, "api_calls")
-    api_status(spark, _source(tables_dir, "api_calls"), calls.schema, f"{folder}/sink", f"{folder}/checkpoint")
-    return api_status_table(spark, f"{folder}/sink", calls)
+    api_status(table_stream(spark, tables_dir, "api_calls"), f"{folder}/calls", f"{folder}/checkpoint")
+    return api_status_table(spark, f"{folder}/calls", read_table(spark, tables_dir, "api_calls"))
 
 
 def message_tail(spark: SparkSession, tables_dir: str) -> DataFrame:

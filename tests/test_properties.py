@@ -8,6 +8,7 @@ import os
 import random
 import shutil
 import tempfile
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,6 +22,7 @@ from roadpulse.plans.reference_sql import reference_sql
 from roadpulse.session import job_folder
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming import jobs as streaming
+from roadpulse.streaming.common import add_summary, file_stream, read_summaries
 
 A = 6378137.0
 FL = 1 / 298.257223563
@@ -207,9 +209,9 @@ def test_api_status_stream_equals_batch_after_restart(spark, mid_dir):
     files, live = _staged_stream(tmp, os.path.join(mid_dir, "api_calls.parquet"))
     sink, ckpt = f"{tmp}/sink", f"{tmp}/ckpt"
     _release(files, live, [0, 1])
-    streaming.api_status(spark, live, calls.schema, sink, ckpt, max_files=1)
+    streaming.api_status(file_stream(spark, live, calls.schema, 1), sink, ckpt)
     _release(files, live, [2, 3])
-    streaming.api_status(spark, live, calls.schema, sink, ckpt, max_files=1)
+    streaming.api_status(file_stream(spark, live, calls.schema, 1), sink, ckpt)
     got = streaming.api_status_table(spark, sink, calls)
     assert sorted(got.collect()) == sorted(api_usage.status_daily_frame(calls).collect())
 
@@ -220,10 +222,10 @@ def test_log_metrics_stream_equals_batch_after_restart(spark, mid_dir):
     files, live = _staged_stream(tmp, os.path.join(mid_dir, "app_log_records.parquet"))
     sink, ckpt = f"{tmp}/sink", f"{tmp}/ckpt"
     _release(files, live, [0, 1])
-    streaming.log_metrics(spark, live, recs.schema, sink, ckpt, max_files=1)
+    streaming.log_metrics(file_stream(spark, live, recs.schema, 1), sink, ckpt)
     _release(files, live, [2, 3])
-    streaming.log_metrics(spark, live, recs.schema, sink, ckpt, max_files=1)
-    got = streaming.latest_rows(spark, sink, ["eval_ts", "job", "component", "stage"], streaming.LOG_METRIC_SCHEMA)
+    streaming.log_metrics(file_stream(spark, live, recs.schema, 1), sink, ckpt)
+    got = streaming.log_metrics_table(spark, sink)
     sql = reference_sql()["stream_log_metrics"]
     problem = mismatch(got, sql, mid_dir)
     assert problem is None, problem
@@ -243,9 +245,9 @@ def test_traffic_stream_equals_batch_after_restart(spark, small_dir):
         f"{tmp}/ckpt",
     )
     _release(files, live, [0, 1])
-    streaming.traffic_enrich(spark, live, reqs.schema, *args, max_files=1)
+    streaming.traffic_enrich(file_stream(spark, live, reqs.schema, 1), *args)
     _release(files, live, [2, 3])
-    streaming.traffic_enrich(spark, live, reqs.schema, *args, max_files=1)
+    streaming.traffic_enrich(file_stream(spark, live, reqs.schema, 1), *args)
     batch = warehouse.loaded_warehouse(spark, small_dir)
     assert sorted(wh.traffic(spark).collect()) == sorted(batch.traffic(spark).collect())
     assert sorted(wh.weather(spark).collect()) == sorted(batch.weather(spark).collect())
@@ -257,9 +259,9 @@ def test_road_stream_after_restart_has_each_valid_name_once(spark, small_dir):
     files, live = _staged_stream(tmp, os.path.join(small_dir, "road_messages.parquet"), parts=3)
     wh = roads.seeded_warehouse(spark, small_dir)
     _release(files, live, [0])
-    streaming.road_ingest(spark, live, recs.schema, wh, f"{tmp}/ckpt", max_files=1)
+    streaming.road_ingest(file_stream(spark, live, recs.schema, 1), wh, f"{tmp}/ckpt")
     _release(files, live, [1, 2])
-    streaming.road_ingest(spark, live, recs.schema, wh, f"{tmp}/ckpt", max_files=1)
+    streaming.road_ingest(file_stream(spark, live, recs.schema, 1), wh, f"{tmp}/ckpt")
     names = [r.road_name for r in wh.roads(spark).collect()]
     assert len(names) == len(set(names))
     cands, _ = roads.roads_from_messages(recs)
@@ -286,16 +288,23 @@ def test_scan_prunes_columns(spark, small_dir):
     assert "ReadSchema: struct<call_id:bigint,url:string>" in plan
 
 
-def test_compacted_sink_equals_latest_rows(spark, small_dir):
-    from roadpulse.streaming.common import compact_sink
-
-    tmp = tempfile.mkdtemp(prefix="run-compact-")
-    recs = read_table(spark, small_dir, "app_log_records")
-    files, live = _staged_stream(tmp, os.path.join(small_dir, "app_log_records.parquet"), parts=2)
-    _release(files, live, [0, 1])
-    sink = f"{tmp}/sink"
-    streaming.log_metrics(spark, live, recs.schema, sink, f"{tmp}/ckpt", max_files=1)
-    keys = ["eval_ts", "job", "component", "stage"]
-    latest = streaming.latest_rows(spark, sink, keys, streaming.LOG_METRIC_SCHEMA)
-    compacted = compact_sink(spark, sink, keys, streaming.LOG_METRIC_SCHEMA, f"{tmp}/compacted")
-    assert sorted(compacted.collect()) == sorted(latest.collect())
+def test_batch_that_is_run_again_counts_once(spark):
+    folder = tempfile.mkdtemp(prefix="run-again-")
+    write = add_summary(f"{folder}/sums", lambda batch: batch.groupBy("k").count())
+    for batch, rows in ((0, 3), (0, 5), (1, 2)):
+        write(spark.range(rows).selectExpr("1 AS k"), batch)
+    total = read_summaries(spark, f"{folder}/sums", "k int, count bigint").groupBy("k").sum("count")
+    assert [tuple(r) for r in total.collect()] == [(1, 7)]
+
+
+def test_entry_dated_ahead_shuts_out_no_other(spark):
+    """Made-up records: the first one is dated 30 days ahead, the others come in a later batch."""
+    folder = tempfile.mkdtemp(prefix="run-ahead-")
+    ahead, now = datetime(2026, 4, 10), datetime(2026, 3, 10)
+    schema = "ts_ns long, received_at timestamp, level string, job string, component string, service_name string, stage string, message string"
+    for at in (ahead, now, now):
+        row = (int(at.replace(tzinfo=UTC).timestamp()) * 10**9, now, "INFO", "j", "c", "s", None, "x")
+        spark.createDataFrame([row], schema).write.mode("append").parquet(f"{folder}/live")
+        streaming.log_metrics(file_stream(spark, f"{folder}/live", schema), f"{folder}/sums", f"{folder}/ckpt")
+    counts = {r.eval_ts: r.entry_count for r in streaming.log_metrics_table(spark, f"{folder}/sums").collect()}
+    assert (counts[ahead], counts[now], len(counts)) == (1, 2, 10)
