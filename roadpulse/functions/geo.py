@@ -1,12 +1,12 @@
 """Geodesy as Spark column expressions.
 
-Distances are on the WGS-84 ellipsoid. Route hops, thinning thresholds and the
-road search radius are all at most a few kilometres, so the Gauss mid-latitude
-formula is used: ``hypot(M * dphi, N * cos(phi_m) * dlambda)``, with ``M`` and
+Distances are on the WGS-84 ellipsoid. Thinning compares very many points a few
+kilometres apart at most, so it uses the Gauss mid-latitude formula: ``hypot(M * dphi, N * cos(phi_m) * dlambda)``, with ``M`` and
 ``N`` the meridional and prime-vertical radii of curvature at the mean
 latitude and the longitude difference wrapped to [-180, 180). It stays a plain
 arithmetic expression, so it runs inside whole-stage code generation and inside
-higher-order-function lambdas. It is not meant for long lines or the poles.
+higher-order-function lambdas. It is not meant for long lines or the poles;
+``exact_geodesic_m`` is.
 """
 
 from __future__ import annotations
@@ -79,28 +79,22 @@ def exact_geodesic_m(lat1, lon1, lat2, lon2) -> Column:
     return diameter * F.asin(F.least(chord / diameter, F.lit(1.0)))
 
 
-def local_plane(lat0, lon0, lat, lon) -> tuple[Column, Column]:
-    """East and north offsets in metres of (lat, lon) from (lat0, lon0).
+def on_surface(position: list[Column]) -> list[Column]:
+    """The place on the ellipsoid above or below a position in space."""
+    x, y, z = position
+    polar = WGS84_A * (1.0 - WGS84_F)
+    height = F.sqrt((x * x + y * y) / F.lit(WGS84_A**2) + z * z / F.lit(polar**2))
+    return [x / height, y / height, z / height]
 
-    A tangent-plane projection using the radii at ``lat0``; accurate to well
-    under a metre within a few kilometres of the origin.
-    """
-    lat0, lon0, lat, lon = map(_col, (lat0, lon0, lat, lon))
-    m, n = radii_of_curvature(lat0)
-    east = n * F.cos(lat0 * F.lit(_DEG)) * wrap_degrees(lon - lon0) * F.lit(_DEG)
-    north = m * (lat - lat0) * F.lit(_DEG)
-    return east, north
-
-
-def point_segment_m(lat0, lon0, lat_a, lon_a, lat_b, lon_b) -> Column:
-    """Distance in metres from a point to the segment between a and b."""
-    ax, ay = local_plane(lat0, lon0, lat_a, lon_a)
-    bx, by = local_plane(lat0, lon0, lat_b, lon_b)
-    dx, dy = bx - ax, by - ay
-    len2 = dx * dx + dy * dy
-    t = F.when(len2 > 0, -(ax * dx + ay * dy) / len2).otherwise(F.lit(0.0))
-    t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
-    return F.hypot(ax + t * dx, ay + t * dy)
+
+def point_line_m(p: str, a: str, b: str) -> Column:
+    """Distance in metres from a position to the straight line between two others; columns of arrays x, y, z."""
+    along = [F.get(b, k) - F.get(a, k) for k in range(3)]
+    out = [F.get(p, k) - F.get(a, k) for k in range(3)]
+    length2 = sum((d * d for d in along), F.lit(0.0))
+    share = F.coalesce(F.try_divide(sum((d * o for d, o in zip(along, out, strict=True)), F.lit(0.0)), length2), F.lit(0.0))
+    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), share))
+    return F.sqrt(sum(((o - share * d) * (o - share * d) for d, o in zip(along, out, strict=True)), F.lit(0.0)))
 
 
 def sampling_interval_m(length_m) -> Column:

@@ -123,4 +123,4 @@ def task_path_parts(path) -> Column:
 
 def whole_match(value: Column, pattern: str) -> Column:
     """Label regex match of the whole value, a missing label counting as ''."""
-    return F.coalesce(value, F.lit("")).rlike(f"^(?:{pattern})$")
+    return F.coalesce(value, F.lit("")).rlike(rf"\A(?:{pattern})\z")

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadpulse.functions.json import json_only
+
 OK_STATUS = 200
 
 _POINT = T.StructType([
@@ -131,7 +133,7 @@ def parse_weather(body: Column) -> Column:
 
     An unparseable body counts as ``{}``.
     """
-    cur = F.from_json(body, WEATHER_BODY)["current"]
+    cur = F.from_json(json_only(body), WEATHER_BODY)["current"]
     return F.struct(
         F.coalesce(cur["condition"]["text"], F.lit("Unknown")).alias("weather_conditions"),
         F.coalesce(cur["temp_c"].try_cast("double"), F.lit(0.0)).alias("temperature"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
-from roadpulse.functions.json import is_json
+from roadpulse.functions.json import is_json, json_only
 from roadpulse.functions.logs import (
     LINE_TIME_FORMAT,
     UNKNOWN_STAGE,
@@ -56,12 +56,15 @@ ERROR_SHARE = "Percentage of critical/Error"
 LATEST_N = 500
 
 
-def app_entries(records: DataFrame, late_filter: bool = True) -> DataFrame:
-    """Log entries of application records: labels, ts, message text and JSON line."""
+def app_entries(records: DataFrame, late_filter: bool = True, spaced: bool = True) -> DataFrame:
+    """Log entries of application records: labels, ts, message text and JSON line.
+
+    ``spaced`` tells whether a level marker counts only after a space.
+    """
     ts = ns_to_ts(F.col("ts_ns"))
     level = F.upper(F.col("level"))
     stage = F.coalesce(F.col("stage"), F.lit(UNKNOWN_STAGE))
-    msg = message_text(F.col("message"), spaced=True)
+    msg = message_text(F.col("message"), spaced=spaced)
     entries = records.select(
         "ts_ns",
         ts.alias("ts"),
@@ -175,7 +178,7 @@ def nonempty_stage(entries: DataFrame) -> DataFrame:
 
 def push_entries(records: DataFrame) -> DataFrame:
     """The push payload per record: labels map, nanosecond time text, line, payload."""
-    entries = app_entries(records, late_filter=False)
+    entries = app_entries(records, late_filter=False, spaced=False)
     labels = F.create_map(*[x for lab in LABELS for x in (F.lit(lab), F.col(lab))])
     ts_text = F.col("ts_ns").cast("string")
     payload = F.to_json(
@@ -442,7 +445,7 @@ def decode_log_replies(replies: DataFrame) -> DataFrame:
 
     Replies without a readable body or without entries give no rows.
     """
-    parsed = replies.select("reply_id", "job", F.explode(F.from_json("body", LOG_REPLY)["data"]["result"]).alias("stream"))
+    parsed = replies.select("reply_id", "job", F.explode(F.from_json(json_only(F.col("body")), LOG_REPLY)["data"]["result"]).alias("stream"))
     values = parsed.select("reply_id", "job", F.explode("stream.values").alias("pair"))
     out = values.select("reply_id", "job", F.get("pair", 0).alias("log_id"), F.get("pair", 1).alias("line"))
     return out.filter(is_json(F.col("line")))

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse import schemas
 from roadpulse.operators.keyed_append import append_new, ensure_table, first_per_key, read_stored
@@ -271,16 +272,24 @@ def table_health_frame(spark: SparkSession, tables: Iterable[tuple[str, DataFram
 
 
 CSV_NULL = r"\N"
+# Texts that are the null mark, or the mark behind further backslashes, get one more backslash.
+_LIKE_NULL = r"^(\\+N)$"
+_ESCAPED_NULL = r"^\\(\\+N)$"
+
+
+def _texts_replaced(df: DataFrame, pattern: str, new: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({name: F.regexp_replace(F.col(f"`{name}`"), pattern, new) for name in texts})
 
 
 def export_table(df: DataFrame, folder: str) -> tuple[str, str]:
     """Write ``df`` as UTF-8 CSV with a header and as JSON lines; return both folders.
 
-    In the CSV a null is written as ``\\N`` and an empty text as ``""``.
+    In the CSV a null is written as ``\\N``, a text ``\\N`` as ``\\\\N`` and an empty text as ``""``.
     """
     csv_dir, json_dir = f"{folder}/csv", f"{folder}/json"
     (
-        df.write.mode("overwrite")
+        _texts_replaced(df, _LIKE_NULL, r"\\$1").write.mode("overwrite")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
@@ -295,7 +304,7 @@ def export_table(df: DataFrame, folder: str) -> tuple[str, str]:
 
 
 def read_export_csv(spark: SparkSession, csv_dir: str, schema) -> DataFrame:
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("encoding", "UTF-8")
@@ -307,6 +316,7 @@ def read_export_csv(spark: SparkSession, csv_dir: str, schema) -> DataFrame:
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(csv_dir)
     )
+    return _texts_replaced(rows, _ESCAPED_NULL, "$1")
 
 
 def read_export_json(spark: SparkSession, json_dir: str, schema) -> DataFrame:

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import earth_position, exact_geodesic_m
 from roadpulse.operators.components import connected_components
+from roadpulse.operators.spatial import cube, cube_steps
 from roadpulse.plans.readings import SEVERE, congestion
 from roadpulse.session import checkpoint_root, use_utc
 from roadpulse.sources.tables import read_table
 
 NEAR_M = 500.0
 
-# Cells per axis, enough for the Earth's diameter at cells of 200 m and more.
-_CELLS = 1 << 16
-
 
 def severe_places(history: DataFrame) -> DataFrame:
     """Distinct places with severe readings, and at how many times: latitude, longitude, reading_count."""
@@ -27,21 +23,6 @@ def severe_places(history: DataFrame) -> DataFrame:
     return times.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("reading_count"))
 
 
-def _cell(near_m: float) -> Column:
-    """The cube of space a place lies in, as one number; all places of a cube are near each other."""
-    side = near_m / 3**0.5
-    cell = F.lit(0).cast("bigint")
-    for metres in earth_position("latitude", "longitude"):
-        cell = cell * _CELLS + F.floor(metres / side).cast("bigint") + _CELLS // 2
-    return cell
-
-
-def _offsets() -> list[int]:
-    """From one cube to all that may hold near places; of each two opposite ones only one."""
-    steps = [x * _CELLS**2 + y * _CELLS + z for x, y, z in product(range(-2, 3), repeat=3)]
-    return [s for s in steps if s > 0]
-
-
 def _near(near_m: float) -> Column:
     return exact_geodesic_m("a_place.latitude", "a_place.longitude", "b_place.latitude", "b_place.longitude") <= near_m
 
@@ -54,10 +35,13 @@ def group_places(places: DataFrame, near_m: float = NEAR_M) -> DataFrame:
     then have all their places compared, so busy areas never form all pairs.
     """
     checkpoint_root(places.sparkSession)
-    placed = places.withColumn("_cell", _cell(near_m)).checkpoint()
+    side = near_m / 3**0.5
+    placed = places.withColumn("_cell", cube(earth_position("latitude", "longitude"), side)).checkpoint()
     place = F.struct("latitude", "longitude")
     cells = placed.groupBy(F.col("_cell").alias("a")).agg(F.min(place).alias("a_place")).checkpoint()
-    around = cells.select("*", F.explode(F.array(*map(F.lit, _offsets()))).alias("_step"))
+    # near places are at most two cubes apart; of each two opposite steps one finds the pair
+    steps = F.array(*(F.lit(s) for s in cube_steps(2) if s > 0))
+    around = cells.select("*", F.explode(steps).alias("_step"))
     pairs = (
         around.withColumn("b", F.col("a") + F.col("_step")).drop("_step")
         .join(cells.select(F.col("a").alias("b"), F.col("a_place").alias("b_place")), "b")

@@ -89,12 +89,16 @@ def decode_road_messages(records: DataFrame, dedupe: bool = True) -> tuple[DataF
         F.col("shape") == "array", F.from_json(F.col("text"), T.ArrayType(T.StringType()))
     ).when(F.col("shape") == "object", F.array(F.col("text")))
     valid_json = is_json(F.col("text"))
+    # A text that holds an object looks like one there, so the elements' JSON types are read as well.
+    types = F.transform(F.try_parse_json("text").try_cast("array<variant>"), F.schema_of_variant)
     with_elems = shaped.select(
-        "partition", "offset", "timestamp", "shape", F.when(valid_json, elems).alias("elems")
+        "partition", "offset", "timestamp", "shape", F.when(valid_json, elems).alias("elems"), types.alias("types")
     )
     exploded = with_elems.select(
-        "partition", "offset", "timestamp", F.posexplode_outer("elems").alias("pos", "elem"), "elems"
+        "partition", "offset", "timestamp", F.posexplode_outer("elems").alias("pos", "elem"), "elems", "types"
     )
+    is_text = F.coalesce(F.get("types", F.col("pos")) == "STRING", F.lit(False))
+    exploded = exploded.withColumn("elem", F.when(~is_text, F.col("elem")))
     is_obj = F.ltrim(F.col("elem")).startswith("{")
     obj = F.from_json(F.col("elem"), ROAD_OBJECT)
     keys = F.json_object_keys(F.when(is_obj, F.col("elem")))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 from roadpulse.functions.json import is_json
-from roadpulse.functions.logs import message_text
-from roadpulse.functions.replies import parse_flow
+from roadpulse.functions.logs import message_text, whole_match
+from roadpulse.functions.replies import parse_flow, parse_weather
 from roadpulse.operators.keyed_append import append_new
-from roadpulse.plans import app_logs, warehouse
+from roadpulse.operators.spatial import points_within
+from roadpulse.plans import app_logs, roads, warehouse
 from roadpulse.session import job_folder
 from roadpulse.sources.messages import decode_road_messages, decode_traffic_requests
 
@@ -79,3 +80,66 @@ def test_a_load_sees_new_rows(spark, small_dir, tmp_path):
     requests.where("offset % 2 = 1").write.mode("append").parquet(target)
     spark.catalog.refreshByPath(target)
     assert warehouse.traffic_insert(spark, str(tmp_path)).count() > first
+
+
+def test_numbers_that_are_none(spark):
+    df = spark.createDataFrame([("NaN",), ('{"a": NaN}',), ("1.5",)], "t string")
+    assert [r[0] for r in df.select(is_json(df["t"])).collect()] == [False, False, True]
+
+
+def test_text_elements_are_no_roads(spark):
+    values = [b'["{\\"name\\": \\"T\\"}", {"name": "A"}, 3]', b'[{"name": "B"}]']
+    good, rejects = decode_road_messages(records(spark, values))
+    assert {(r["offset"], r["pos"], r["name"]) for r in good.collect()} == {(0, 1, "A"), (1, 0, "B")}
+    assert {(r["offset"], r["pos"], r["reason"]) for r in rejects.collect()} == {(0, 0, "not_an_object"), (0, 2, "not_an_object")}
+
+
+def test_unreadable_tags_and_bodies(spark):
+    tags = spark.createDataFrame([('{"name":"A"}',), ('{"name":"A"} junk',), ("{'name':'A'}",)], "t string")
+    assert [r[0] for r in tags.select(roads.road_name(tags["t"])).collect()] == ["A", None, None]
+    body = '{"current": {"temp_c": 7.5}}'
+    bodies = spark.createDataFrame([(body,), (body + " more",)], "b string")
+    assert [r[0]["temperature"] for r in bodies.select(parse_weather(bodies["b"])).collect()] == [7.5, 0.0]
+    reply = '{"data": {"result": [{"values": [["1", "{}"], ["2", "NaN"]]}]}}'
+    replies = spark.createDataFrame([(1, "j", reply), (2, "j", reply + "x")], "reply_id long, job string, body string")
+    assert [(r.reply_id, r.log_id) for r in app_logs.decode_log_replies(replies).collect()] == [(1, "1")]
+
+
+def test_ways_without_coordinates_are_skipped(spark):
+    schema = "probe_id long, way_id long, road_name string, start_lat double, start_lon double, end_lat double, end_lon double"
+    ways = [(1, 1, "A", 1.0, 9.0, 3.0, 1.0), (1, 2, "A", 0.0, 0.0, 9.0, None), (1, 3, "B", None, 1.0, 1.0, 1.0), (1, 4, "A", 2.0, 0.0, 2.0, 8.0)]
+    merged = roads.merge_segments(spark.createDataFrame(ways, schema)).collect()
+    assert [tuple(r) for r in merged] == [(1, "A", 1.0, 9.0, 3.0, 1.0, 2)]
+
+
+def test_pushed_text_follows_the_first_marker(spark):
+    row = (10**18, None, "INFO", "j", "c", "s", None, "retry- ERROR - foo - INFO - bar")
+    schema = "ts_ns long, received_at timestamp, level string, job string, component string, service_name string, stage string, message string"
+    line = app_logs.push_entries(spark.createDataFrame([row], schema)).first()["line"]
+    assert '"message":"foo - INFO - bar"' in line
+
+
+def test_label_patterns_match_to_the_end(spark):
+    df = spark.createDataFrame([("ERROR",), ("ERROR\n",), (None,)], "v string")
+    assert [r[0] for r in df.select(whole_match(df["v"], "INFO|ERROR")).collect()] == [True, False, False]
+
+
+def test_export_keeps_texts_that_look_like_null(spark, tmp_path):
+    rows = [(k, t) for k, t in enumerate([None, r"\N", r"\\N", r"\\\N", "", "N", "a\\N", ' "x", '])]
+    df = spark.createDataFrame(rows, "k int, t string")
+    csv, _ = warehouse.export_table(df, str(tmp_path))
+    assert sorted(tuple(r) for r in warehouse.read_export_csv(spark, csv, df.schema).collect()) == rows
+
+
+def test_roads_near_points_everywhere(spark):
+    """Made-up lines: over the pole, across 180 degrees, and 20 km long, with points 400 and 600 m beside them."""
+    lines = [(1, 89.9, 0.0, 89.9, 20.0), (2, 0.0, 179.99, 0.0, -179.99), (3, 60.0, 10.0, 60.0, 10.36)]
+    # the shortest way between the ends of the third line passes 14 m north of their parallel
+    metre = 1 / 111_412
+    points = [(10, 90.0, 0.0), (11, 89.9 + 390 / 111_694, 10.0), (20, 400 / 110_574, -179.999), (21, 600 / 110_574, 180.0)]
+    points += [(30, 60.0 + 510 * metre, 10.18), (31, 60.0 - 490 * metre, 10.18)]
+    near = points_within(
+        spark.createDataFrame(points, "p long, lat double, lon double"),
+        spark.createDataFrame(lines, "w long, lat_a double, lon_a double, lat_b double, lon_b double"), 500.0, "p", "w",
+    )
+    assert sorted(tuple(r) for r in near.collect()) == [(11, 1), (20, 2), (30, 3)]
