@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .common import documents, ranked, saved
+from .words import small_batches
 
 CAPACITY = 4096
 END_OF_TEXT = 1
 #: Lengths are rounded up to a multiple of this for the program, which bounds its size.
 GRAIN = 8
-_MOST_WORDS = 1_200_000
+#: Words that a worker keeps the ids of, about 50 MB; the rest of a corpus' words are rare.
+_MOST_WORDS = 300_000
 
 
 #: The letters that byte-level tokenizers write bytes with: printable ones stand for themselves.
@@ -90,7 +92,7 @@ def token_pieces(docs: DataFrame, model: str, capacity: int = CAPACITY, with_ids
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(model)  # kept for a worker's later tasks
-        for batch in batches:
+        for batch in small_batches(batches):
             found = []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 ids = words.text(text.as_py() or "") + end
