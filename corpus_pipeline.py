@@ -15,17 +15,25 @@ from pyspark.sql import functions as F
 from roadpulse.llm import common, line_dedup, mixing, near_dedup, packing, toxicity
 
 
+def _renamed(docs: DataFrame, *names: str, back: bool = False) -> DataFrame:
+    """The documents' own columns of these names under others, or back, so that an operator's results don't replace them."""
+    pairs = {name: f"own {name}" for name in names}
+    return docs.withColumnsRenamed({new: old for old, new in pairs.items()} if back else pairs)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, doesn't reject."""
     model = toxicity.fit(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    scored = toxicity.score(docs, model, keep=tuple(docs.columns))
-    return scored.where(F.col("score") < toxicity.REJECT).select(*docs.columns)
+    own = _renamed(docs, "score")
+    clean = toxicity.score(own, model, keep=tuple(own.columns)).where(F.col("score") < toxicity.REJECT)
+    return _renamed(clean.drop("score"), "score", back=True)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, without the lines that many of them share."""
-    kept = line_dedup.drop_repeated_lines(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    added = ("n_lines", "n_dropped")
+    kept = _renamed(line_dedup.drop_repeated_lines(_renamed(docs, *added)).drop(*added), *added, back=True)
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
