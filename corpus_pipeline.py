@@ -50,7 +50,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The token ids of all documents, each piece with its sequence and its place there."""
     pieces = packing.token_pieces(docs, packing.tokenizer_file(), with_ids=True)
-    return packing.pack(common.saved(pieces, "token-pieces"))
+    pieces = common.saved(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    # only lengths decide the places, so the ids are joined to them last and shuffled once
+    return packing.pack(pieces.drop("ids")).join(pieces.select("row", "ids"), "row").drop("row")
 
 
 STAGES = [
