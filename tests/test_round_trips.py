@@ -15,6 +15,7 @@ from roadpulse.plans import app_logs, roads, routes, task_logs, warehouse
 from roadpulse.sources import messages
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming import jobs as streaming
+from roadpulse.streaming.common import file_stream
 
 
 def test_push_entries_parse_to_the_stated_objects(spark, small_dir):
@@ -148,7 +149,7 @@ def test_message_tail_stream_merges_batches(spark, small_dir):
         pq.write_table(table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3), os.path.join(live, f"p{i}.parquet"))
     reqs = read_table(spark, small_dir, "traffic_requests")
     folder = os.path.join(tmp, "tail")
-    streaming.message_tail_stream(spark, live, reqs.schema, folder, 10, max_files=1)
+    streaming.message_tail_stream(file_stream(spark, live, reqs.schema, 1), folder, 10)
     last = max(int(f.split("-")[1]) for f in os.listdir(folder) if f.startswith("tail-"))
     got = spark.read.parquet(f"{folder}/tail-{last}").orderBy("rank").collect()
     exp = messages.tail_messages(reqs, 10).orderBy("rank").collect()
