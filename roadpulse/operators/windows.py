@@ -112,10 +112,3 @@ def band(value: Column, thresholds: Sequence[tuple[float, str]], base: str) -> C
     for limit, name in thresholds:
         out = F.when(value >= F.lit(limit), F.lit(name)).otherwise(out)
     return out
-
-
-def last_non_null(series: DataFrame, by: Sequence[str], value: str, ts: str = "eval_ts") -> DataFrame:
-    """Per series: the value at its latest time among non-null values."""
-    return series.groupBy(*by).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(ts))).alias("last_value")
-    )

@@ -83,11 +83,6 @@ def app_entries(records: DataFrame, late_filter: bool = True, spaced: bool = Tru
     ).drop("received_at")
 
 
-def late_rejects(records: DataFrame) -> DataFrame:
-    """Records that arrived more than 168 hours after their own time."""
-    return records.filter(~arrived_in_time(F.col("received_at"), ns_to_ts(F.col("ts_ns"))))
-
-
 def to_log_table(entries: DataFrame) -> DataFrame:
     """Entries in the shared ``logs`` shape: ts, ts_ns, labels map, line, date, job."""
     labels = F.create_map(*[x for lab in LABELS for x in (F.lit(lab), F.col(lab))])

@@ -32,8 +32,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table from ``tables_dir``."""
     use_utc(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def table_schema(spark: SparkSession, tables_dir: str, name: str):
-    """The stored schema of a table, used to declare streaming sources."""
-    return read_table(spark, tables_dir, name).schema
