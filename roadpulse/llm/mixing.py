@@ -88,6 +88,8 @@ def slots(targets: DataFrame, block: int, shards: int, seed: int) -> DataFrame:
     source gives exactly its target, rounded. A shard's number of slots of each
     source is a multinomial draw given the source's total.
     """
+    # with a number of its own, the exchange isn't merged into one task for having few rows before they are spelt out
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = F.col("source_size")
     wanted = F.round("target").cast("long")
     plan = (
@@ -100,7 +102,7 @@ def slots(targets: DataFrame, block: int, shards: int, seed: int) -> DataFrame:
         # long sources are spelt out in pieces, so that no row grows with the source
         .withColumn("_count", F.ceil(F.col("_left") / block))
         .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("_count") - 1) / 4096))))
-        .repartition("source", "_pass", "_piece")
+        .repartition(tasks, "source", "_pass", "_piece")
         .withColumn(
             "_slot",
             F.explode(F.sequence(F.col("_piece") * 4096, F.least(F.col("_piece") * 4096 + 4096, F.col("_count")) - 1)),
@@ -157,25 +159,39 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def mix_query(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words the mix takes of each row of the whole ``documents`` table."""
-    rows = documents(spark, tables).select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    placed, taken = mix(rows)
-    sums = taken.groupBy("source", "_range", "_row").agg(F.sum("taken").alias("taken"))
-    sums = sums.select(F.col("source").alias("_source"), F.col("_range").alias("_part"), F.col("_row").alias("_at"), "taken")
+def words_taken(placed: DataFrame, taken: DataFrame) -> DataFrame:
+    """The result of ``mix`` with one row for each placed row: ``taken`` words in all, and ``shards``.
+
+    ``shards`` lists the output shards that take words of the row, in order, each
+    with their number; it is empty for a row that the mix leaves out.
+    """
+    row = ["source", "_range", "_row"]
+    # both sums need the pieces of a row in one place, so they are moved once; a row has one entry a shard at most
+    by_shard = taken.repartition(*row).groupBy(*row, "shard").agg(F.sum("taken").alias("taken"))
+    sums = by_shard.groupBy(*row).agg(
+        F.sum("taken").alias("taken"), F.array_sort(F.collect_list(F.struct("shard", "taken"))).alias("shards")
+    ).withColumnsRenamed({"source": "_source", "_range": "_part", "_row": "_at"})
     found = same(F.col("source"), F.col("_source")) & (F.col("_range") == F.col("_part")) & (F.col("_row") == F.col("_at"))
+    none = F.expr("cast(array() as array<struct<shard:int,taken:bigint>>)")
     return placed.join(sums, found, "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        *placed.columns, F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), F.coalesce("shards", none).alias("shards")
     )
 
 
+def mix_query(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words the mix takes of each row of the whole ``documents`` table, and for which shards."""
+    rows = documents(spark, tables).select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    return words_taken(*mix(rows)).select("doc_id", "size", "source_size", "target", "taken", "shards")
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix as documents: each piece taken becomes a row with the piece's own text.
 
     Returns the columns of ``docs`` (doc_id, text, lang, source, n_chars at
     least); neighbouring blocks of a document that come in one pass are joined,
     so a document that is taken whole stays whole. White space between words is
-    kept. Documents without words are not in the mix.
+    kept. Documents without words are not in the mix. As a document stays whole,
+    the shards of its blocks play no part here.
     """
     columns = docs.columns
     # the number of a row in the stored table tells rows with equal ids apart
