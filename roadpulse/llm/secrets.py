@@ -41,6 +41,43 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _parts(items: Column) -> Column:
+    """An array of n items cut into about sqrt(n) arrays of as many; empty if there are none."""
+
+    def cut(x: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(x))).cast("int")
+        return F.when(F.size(x) > 0, F.transform(F.sequence(F.lit(1), F.size(x), width), lambda at: F.slice(x, at, width)))
+
+    return F.coalesce(_let(items, cut), F.array())
+
+
+def _apart(items: Column, others: Column) -> Column:
+    """The spans of ``items`` that overlap none of ``others``.
+
+    The others are looked at in parts, each only if the stretch from its first
+    start to its last end overlaps, so that a text with many spans of both takes
+    far less than their product.
+    """
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    parts = F.transform(
+        _parts(others),
+        lambda p: F.struct(
+            F.array_min(F.transform(p, lambda s: s["start"])).alias("start"),
+            F.array_max(F.transform(p, lambda s: s["end"])).alias("end"),
+            p.alias("spans"),
+        ),
+    )
+    return _let(
+        parts,
+        lambda known: F.filter(
+            items, lambda r: ~F.exists(known, lambda p: overlap(p, r) & F.exists(p["spans"], lambda s: overlap(s, r)))
+        ),
+    )
+
+
 def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0) -> Column:
     """All matches as structs of start, end (code points, end exclusive), kind place and text.
 
@@ -57,8 +94,15 @@ def spans(text: Column, pattern: str, kind: str, group: int = 0, least: int = 0)
             )
             return F.struct(end.alias("at"), F.concat(done["spans"], F.array(one)).alias("spans"))
 
-        none = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {_SPANS})").alias("spans"))
-        placed = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), none, step, lambda done: done["spans"])
+        def part(done: Column, ks: Column) -> Column:
+            start = F.struct(done["at"].alias("at"), F.expr(f"cast(array() as {_SPANS})").alias("spans"))
+            return F.aggregate(
+                ks, start, step, lambda x: F.struct(x["at"].alias("at"), F.concat(done["parts"], F.array(x["spans"])).alias("parts"))
+            )
+
+        # adding to an array copies it, so the spans are gathered in parts
+        none = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{_SPANS}>)").alias("parts"))
+        placed = F.aggregate(_parts(F.sequence(F.lit(0), F.size(found) - 1)), none, part, lambda done: F.flatten(done["parts"]))
         if least:
             placed = F.filter(placed, lambda s: F.length(F.regexp_extract(s["text"], pattern, group)) >= least)
         return F.when(F.size(found) > 0, placed)
@@ -151,9 +195,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     hexes = F.when(F.size("_runs") > 0, spans(text, HEX, "hex")).otherwise(none)
     known = F.concat("_assign", "_access", hexes)
     rows = rows.select("doc_id", known.alias("found"), "_runs")
-    outside = F.filter("_runs", lambda r: ~F.exists("found", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
     tested = F.transform(
-        outside,
+        _apart(F.col("_runs"), F.col("found")),
         lambda r: F.struct(
             r.alias("span"),
             F.when(r["text"].rlike("[A-Za-z]") & (randomness(r["text"]) <= CUTOFF), strangeness(r["text"])).otherwise(0).alias("strange"),
