@@ -16,13 +16,8 @@ APP_LEVELS = ("INFO", "WARNING", "ERROR", "DEBUG", "CRITICAL")
 # First '- LEVEL - ' marker of a formatted record; group 1 is the rest of that line.
 APP_MARKER = r"(?d)- (?:INFO|WARNING|ERROR|DEBUG|CRITICAL) - (.*)"
 
-# '[TIME] {file:line} LEVEL - message' from the start of a task log line.
-TASK_LINE = r"(?s)^\[([0-9T:+.\-]+)\] \{([^}]*)\} ([A-Z]+) - (.*)$"
 TASK_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
 
-# 'dag_id=D/run_id=R/task_id=T/[map_index=M/]attempt=A.log' anywhere in a path.
-TASK_PATH = r"dag_id=([^/]+)/run_id=([^/]+)/task_id=([^/]+)/(?:map_index=([0-9]+)/)?attempt=([0-9]+)\.log"
-
 # Log time format inside JSON lines, in UTC.
 LINE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -92,33 +87,64 @@ def line_values(line) -> Column:
     )
 
 
+def _cut(text: Column, separator: str) -> tuple[Column, Column]:
+    """Text before and after the first separator; the latter is null without one."""
+    at = F.instr(text, separator)
+    return F.substring_index(text, separator, 1), F.when(at > 0, F.substring(text, at + len(separator), F.length(text)))
+
+
+def _digits(text: Column) -> Column:
+    return F.when(text.rlike(r"\A[0-9]+\z"), text)
+
+
 def task_line_parts(line) -> Column:
-    """struct(ts, log_level, message) of a task log line; nulls and the whole line when unmatched."""
+    """struct(ts, log_level, message) of a task log line '[TIME] {place} LEVEL - message'.
+
+    Any other line is a message as a whole, without time and level.
+    """
     ln = _col(line)
-    ts = F.try_to_timestamp(F.regexp_extract(ln, TASK_LINE, 1), F.lit(TASK_TIME_FORMAT))
-    matched = ln.rlike(TASK_LINE) & ts.isNotNull()
+    time, rest = _cut(ln, "] {")
+    _, rest = _cut(rest, "}")
+    level, message = _cut(rest, " - ")
+    ts = F.when(time.startswith("["), F.try_to_timestamp(F.substring(time, F.lit(2), F.length(time)), F.lit(TASK_TIME_FORMAT)))
+    matched = ts.isNotNull() & level.rlike(r"\A [A-Z]+\z") & message.isNotNull()
     return F.struct(
         F.when(matched, ts).alias("ts"),
-        F.when(matched, F.regexp_extract(ln, TASK_LINE, 3)).alias("log_level"),
-        F.when(matched, F.regexp_extract(ln, TASK_LINE, 4)).otherwise(ln).alias("message"),
+        F.when(matched, F.ltrim(level)).alias("log_level"),
+        F.when(matched, message).otherwise(ln).alias("message"),
     )
 
 
 def task_path_parts(path) -> Column:
-    """struct(dag_id, run_id, task_id, map_index, attempt) of a task log path; all null if unmatched."""
-    p = _col(path)
-    ok = p.rlike(TASK_PATH)
+    """struct(dag_id, run_id, task_id, map_index, attempt) of a task log path; all null if it isn't one.
 
-    def grp(i: int) -> Column:
-        return F.when(ok, F.nullif(F.regexp_extract(p, TASK_PATH, i), F.lit("")))
+    The folders are named key=value: dag_id, run_id, task_id and, for mapped
+    tasks, map_index. The file is named attempt=NUMBER.log. Other folders may
+    stand before them.
+    """
 
-    return F.struct(
-        grp(1).alias("dag_id"),
-        grp(2).alias("run_id"),
-        grp(3).alias("task_id"),
-        grp(4).alias("map_index"),
-        grp(5).alias("attempt"),
-    )
+    def read(folders: Column) -> Column:
+        def value(at: Column, key: str) -> Column:
+            folder = F.get(folders, at)
+            return F.when(folder.startswith(f"{key}="), F.nullif(_cut(folder, "=")[1], F.lit("")))
+
+        def from_dag(at: Column) -> Column:
+            map_index = _digits(value(at + 3, "map_index"))
+            number, ending = _cut(value(F.when(map_index.isNull(), at + 3).otherwise(at + 4), "attempt"), ".log")
+            return F.struct(
+                F.nullif(_cut(F.get(folders, at), "dag_id=")[1], F.lit("")).alias("dag_id"),
+                value(at + 1, "run_id").alias("run_id"),
+                value(at + 2, "task_id").alias("task_id"),
+                map_index.alias("map_index"),
+                F.when(ending.isNotNull(), _digits(number)).alias("attempt"),
+            )
+
+        needed = ("dag_id", "run_id", "task_id", "attempt")
+        found = F.transform(F.sequence(F.lit(0), F.size(folders) - 1), from_dag)
+        return F.get(F.filter(found, lambda p: ~F.exists(F.array(*[p[k] for k in needed]), lambda v: v.isNull())), F.lit(0))
+
+    parts = F.transform(F.array(F.split(_col(path), "/")), lambda folders: F.when(folders.isNotNull(), read(folders)))[0]
+    return F.struct(*[parts[k].alias(k) for k in ("dag_id", "run_id", "task_id", "map_index", "attempt")])
 
 
 def whole_match(value: Column, pattern: str) -> Column:

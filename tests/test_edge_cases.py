@@ -212,6 +212,36 @@ def test_task_line_and_path(spark):
     assert parts == [("roads", "manual_1", "fetch", "3", "1"), (None, None, None, None, None)]
 
 
+def test_task_lines_and_paths_of_odd_shapes(spark):
+    time = "[2024-01-01T15:30:00.123+0530]"
+    lines = {
+        f"{time} {{a] {{b}} INFO - x - y\nz": ("INFO", "x - y\nz"),
+        f"{time} {{}} ERROR - ": ("ERROR", ""),
+        f"{time} {{a}}b}} INFO - x": None,
+        f"{time} {{a}} Info - x": None,
+        f"{time} {{a}}  INFO - x": None,
+        f"{time} {{a}} INFO x": None,
+        f" {time} {{a}} INFO - x": None,
+        "[yesterday] {a} INFO - x": None,
+    }
+    df = spark.createDataFrame([(k,) for k in lines] + [(None,)], "line string")
+    got = {r.line: (r.p.log_level, r.p.message) for r in df.select("line", task_line_parts("line").alias("p")).collect()}
+    assert got == {k: v or (None, k) for k, v in lines.items()} | {None: (None, None)}
+    none = (None,) * 5
+    paths = {
+        "dag_id=a=b/run_id=r/task_id=t/attempt=12.log": ("a=b", "r", "t", None, "12"),
+        "x/dag_id=q/my dag_id=a/run_id=r/task_id=t/attempt=1.log.gz": ("a", "r", "t", None, "1"),
+        "dag_id=a/run_id=r/task_id=t/map_index=x/attempt=1.log": none,
+        "dag_id=/run_id=r/task_id=t/attempt=1.log": none,
+        "dag_id=a/run_id=r/task_id=t/attempt=1x.log": none,
+        "dag_id=a/task_id=t/run_id=r/attempt=1.log": none,
+        "": none,
+        None: none,
+    }
+    df = spark.createDataFrame([(k,) for k in paths], "path string")
+    assert {r.path: tuple(r.p) for r in df.select("path", task_path_parts("path").alias("p")).collect()} == paths
+
+
 def _app_records(spark, rows):
     schema = ("ts_ns bigint, received_at timestamp, level string, job string, component string, service_name string, "
               "stage string, message string")
