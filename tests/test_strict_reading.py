@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
 from roadpulse.functions.json import is_json
 from roadpulse.functions.logs import message_text, whole_match
 from roadpulse.functions.replies import parse_flow, parse_weather
 from roadpulse.operators.keyed_append import append_new
-from roadpulse.operators.spatial import points_within
+from roadpulse.operators.spatial import close_by, points_within
 from roadpulse.plans import app_logs, roads, warehouse
 from roadpulse.session import job_folder
 from roadpulse.sources.messages import decode_road_messages, decode_traffic_requests
@@ -143,3 +144,13 @@ def test_roads_near_points_everywhere(spark):
         spark.createDataFrame(lines, "w long, lat_a double, lon_a double, lat_b double, lon_b double"), 500.0, "p", "w",
     )
     assert sorted(tuple(r) for r in near.collect()) == [(11, 1), (20, 2), (30, 3)]
+
+
+def test_few_far_lines_are_compared_with_points(spark):
+    """Made-up points and short lines over some square kilometres."""
+    rng = random.Random(3)
+    spots = [(k, 28.6 + rng.random() / 20, 77.4 + rng.random() / 20) for k in range(1200)]
+    points = spark.createDataFrame(spots[:200], "p long, lat double, lon double")
+    lines = spark.createDataFrame([(k, a, b, a + 3e-4, b) for k, a, b in spots[200:]], "w long, lat_a double, lon_a double, lat_b double, lon_b double")
+    near = points_within(points, lines, 500.0, "p", "w").count()
+    assert 1000 < near <= close_by(points, lines, 500.0, "p", "w").count() < 7 * near
