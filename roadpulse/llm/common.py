@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import job_folder
+from ..session import saved as saved
 
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,17 +19,6 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """The frame written to the shared checkpoint folder and read back.
-
-    Later steps then start from these files: nothing is computed twice, and a
-    lost executor costs only its own tasks.
-    """
-    path = f"{job_folder(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def lower_ascii(text: Column) -> Column:
     """A-Z to a-z and nothing else; the full ``lower`` is the faster way where all is ASCII."""
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(

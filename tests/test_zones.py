@@ -69,3 +69,12 @@ def test_components_of_chains_and_loops(spark):
     nodes = spark.createDataFrame([(k,) for k in [*range(1, 61), 100, 101, 102, 200, 300]], "id long")
     found = dict(connected_components(nodes, spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {**{k: 1 for k in range(1, 61)}, 200: 1, 100: 100, 101: 100, 102: 100, 300: 300}
+
+
+def test_components_of_a_chain_in_any_order(spark):
+    """The made-up chain takes several rounds, over which estimates of size must not multiply."""
+    ids = random.Random(5).sample(range(10**6), 40)
+    nodes = spark.createDataFrame([(k,) for k in ids], "id long")
+    found = connected_components(nodes, spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+    assert sorted(tuple(r) for r in found.collect()) == [(k, min(ids)) for k in sorted(ids)]
