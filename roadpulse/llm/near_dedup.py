@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import documents, same, saved
@@ -18,16 +18,14 @@ WIDTH = 5
 PERCENT = 75
 #: A pair at the threshold meets in no band with a chance of (1 - 0.75**5)**48, about 2 in a million.
 BANDS, ROWS = 48, 5
-#: Estimates are 0.03 off by standard deviation; pairs this far below the threshold are not looked at.
-MARGIN = 0.13
+#: Members of a bucket on either side of a comparison, and shingles looked at together there.
 _BLOCK = 512
-#: Links a member asks for at a time while links still turn up; these join most components at little cost.
-_FIRST_ASKED = 4
-_SKETCH = "doc_id long, n_shingles long, low long, high long, bands array<long>, signature binary"
+_COLUMNS = 4096
+_SKETCH = "doc_id long, n_shingles long, low long, high long, bands array<long>"
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """For each document the size of its shingle set, a 128-bit digest of the set, its bands and its signature."""
+    """For each document the size of its shingle set, a 128-bit digest of the set and its bands."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -40,8 +38,6 @@ def _sketches(docs: DataFrame) -> DataFrame:
             low = np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
             high = np.array([mix(s + np.uint64(1)).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)
             starts = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
-            short = coordinates.astype(np.uint8).tobytes()
-            width = BANDS * ROWS
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
@@ -49,9 +45,8 @@ def _sketches(docs: DataFrame) -> DataFrame:
                     pa.array(low.view(np.int64)),
                     pa.array(high.view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(starts), pa.array(grouped.ravel().view(np.int64))),
-                    pa.array([short[i * width : (i + 1) * width] for i in range(len(sets))], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "low", "high", "bands", "signature"],
+                ["doc_id", "n_shingles", "low", "high", "bands"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, _SKETCH)
@@ -116,54 +111,85 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _likely(group: pd.DataFrame, most: int | None) -> pd.DataFrame:
-    """For each asking member of a bucket its ``most`` likeliest links to members of other components, or all likely ones."""
-    asks = group["asks"].to_numpy()
-    ids, parts, sizes = (group[c].to_numpy() for c in ("id", "component", "n_shingles"))
-    marks = np.frombuffer(b"".join(group["signature"]), dtype=np.uint8).reshape(len(group), -1)
-    others = np.flatnonzero(~asks)
-    found = [np.empty((0, 2), dtype=np.int64)]
-    for i in np.flatnonzero(asks):
-        close = 100 * np.minimum(sizes[others], sizes[i]) >= PERCENT * np.maximum(sizes[others], sizes[i])
-        free = others[close & (parts[others] != parts[i])]
-        alike = (marks[free] == marks[i]).mean(axis=1)
-        chosen = np.flatnonzero(alike >= PERCENT / 100 - MARGIN)
-        if most is not None:
-            chosen = chosen[np.argsort(-alike[chosen], kind="stable")[:most]]
-        partners = ids[free[chosen]]
-        found.append(np.column_stack((np.minimum(partners, ids[i]), np.maximum(partners, ids[i]))))
-    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
-
-
-def _open_pairs(members: DataFrame, labels: DataFrame, signatures: DataFrame, most: int | None) -> DataFrame:
-    """Likely links inside buckets that still hold several components.
-
-    Members outside a bucket's largest component ask the whole bucket, one block
-    of it at a time, for ``most`` links a block or for all.
+def _common(sets: list[np.ndarray], asking: int) -> np.ndarray:
+    """How many values each of the first ``asking`` sets shares with each of the others."""
+    values, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # a value of a single set is common to none
+    column = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[places]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    shared = np.zeros((asking, len(sets) - asking), dtype=np.int64)
+    for start in range(0, int(np.count_nonzero(counts > 1)), _COLUMNS):
+        a, b = np.searchsorted(column, (start, start + _COLUMNS))
+        holds = np.zeros((len(sets), min(_COLUMNS, int(column[b - 1]) - start + 1)), dtype=np.float32)
+        holds[row[a:b], column[a:b] - start] = 1
+        shared += (holds[:asking] @ holds[asking:].T).astype(np.int64)
+    return shared
+
+
+def _joining(group: pd.DataFrame) -> pd.DataFrame:
+    """Links between asking and other members of different components, without those that join nothing more."""
+    group = group.sort_values("asks", ascending=False, kind="stable")
+    asking = int(group["asks"].sum())
+    ids, parts = (group[c].to_numpy() for c in ("id", "component"))
+    if asking in (0, len(group)):
+        return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
+    sets = [np.frombuffer(s, dtype=np.uint64) for s in group["shingles"]]
+    sizes = np.array([len(s) for s in sets])
+    common = _common(sets, asking)
+    linked = 100 * common >= PERCENT * (sizes[:asking, None] + sizes[None, asking:] - common)
+    top = {int(part): int(part) for part in parts}
+
+    def find(part: int) -> int:
+        while top[part] != part:
+            top[part] = part = top[top[part]]
+        return part
+
+    found = []
+    for i, k in np.argwhere(linked & (parts[:asking, None] != parts[None, asking:])):
+        x, y = find(int(parts[i])), find(int(parts[asking + k]))
+        if x != y:
+            top[x] = y
+            found.append((ids[i], ids[asking + k]))
+    return pd.DataFrame(np.array(found, dtype=np.int64).reshape(-1, 2), columns=["a", "b"])
+
+
+def _open_links(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links inside buckets that still hold several components.
+
+    Members outside a bucket's largest component are compared with the whole
+    bucket on full sets, one block of either at a time. Only links leave a block, never its pairs.
     """
     known = labels.select("id", F.col("component").alias("_own"))
     rows = members.where("n > 3").join(known, "id", "left").select(
-        "band", "key", "id", "n", "n_shingles", F.coalesce("_own", "id").alias("component")
+        "band", "key", "id", "n", F.coalesce("_own", "id").alias("component")
     )
     counts = rows.groupBy("band", "key", "component").agg(F.count(F.lit(1)).alias("m"))
     largest = (
         counts.groupBy("band", "key")
-        .agg(F.max(F.struct("m", "component")).alias("top"), F.count(F.lit(1)).alias("parts"))
+        .agg(F.max(F.struct("m", "component")).alias("top"), F.count(F.lit(1)).alias("parts"), F.sum("m").alias("all"))
         .where("parts > 1")
+        .withColumn("asking", F.col("all") - F.col("top.m"))
     )
-    rows = rows.join(largest, ["band", "key"]).join(signatures, "id")
-    blocks = F.ceil(F.col("n") / _BLOCK)
-    asking = rows.where(F.col("component") != F.col("top.component")).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), blocks - 1))
-    )
-    answering = rows.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    columns = ["band", "key", "block", "id", "component", "n_shingles", "signature"]
-    both = asking.select(*columns, F.lit(True).alias("asks")).union(answering.select(*columns, F.lit(False)))
+    rows = rows.join(largest, ["band", "key"]).join(sets, "id")
+
+    def blocks(count: str) -> Column:
+        return F.ceil(F.col(count) / _BLOCK)
 
-    def likely(group: pd.DataFrame) -> pd.DataFrame:
-        return _likely(group, most)
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), blocks(count))
 
-    return both.groupBy("band", "key", "block").applyInPandas(likely, "a long, b long").distinct()
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), blocks(count) - 1))
+
+    columns = ["band", "key", "id", "component", "shingles"]
+    asking = rows.where(F.col("component") != F.col("top.component")).select(
+        *columns, F.lit(True).alias("asks"), own("asking").alias("block"), every("n").alias("other")
+    )
+    answering = rows.select(*columns, F.lit(False).alias("asks"), every("asking").alias("block"), own("n").alias("other"))
+    groups = asking.union(answering).groupBy("band", "key", "block", "other")
+    return groups.applyInPandas(_joining, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -180,10 +206,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     going on. Classes that share a band are compared with two random members of
     the bucket, so the pairs grow with the members and not with their square.
     Where that leaves a bucket in several components, members outside the
-    largest one are compared with all others by signature, and the likeliest
-    links are confirmed, until no link turns up. Then every likely pair that is
-    still in two components is compared in full, so that many partners just
-    below the threshold can't hide one above it.
+    largest one are compared with all others on full sets, so that many partners
+    just below the threshold can't hide one above it.
     """
     sketches = saved(_sketches(docs), "sketches")
     full = sketches.where("n_shingles > 0 and doc_id is not null")
@@ -216,18 +240,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = saved(
         _sets(docs.join(wanted, docs["doc_id"] == wanted["id"], "left_semi")), "shingle-sets"
     )
-    signatures = sketches.select(F.col("doc_id").alias("id"), "signature")
-    links = saved(_linked(pairs, sets), "links")
-    labels, most = components(links), _FIRST_ASKED
-    while True:
-        more = saved(_linked(_open_pairs(members, labels, signatures, most), sets), "more-links")
-        found = not more.isEmpty()
-        if found:
-            labels = components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
-        if most is None:
-            break
-        if not found:
-            most = None
+    labels = components(saved(_linked(pairs, sets), "links"))
+    more = saved(_open_links(members, labels, sets), "more-links")
+    if not more.isEmpty():
+        labels = components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     in_class = classes.join(labels, classes["first"] == labels["id"], "left").select(
         "low", "high", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
