@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 
 from .common import documents, lower_ascii, same, saved
 
-#: Runs of letters a-z, digits and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Runs of ASCII letters, digits and everything beyond ASCII. The other characters are listed one by one,
+#: since Java looks such a list up in a table; ranges are tried one after another, which takes several times as long.
+WORD = "[^" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 #: Words in a row that make a passage; shorter benchmark items are a passage as a whole.
 PASSAGE = 10
 _GRAM = 5
 
 
+def _split(text: Column) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+
+
 def words(text: Column | str) -> Column:
     """The words of a text in order, A-Z lower-cased; none for null."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    return _split(lower_ascii(F.col(text) if isinstance(text, str) else text))
 
 
 def _starts(size: Column, length: int) -> Column:
@@ -163,7 +167,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ids = {"doc_id": "_doc_id", "mark": "_mark"}
     hit = same(F.col("doc_id"), F.col("_doc_id")) & same(F.col("mark"), F.col("_mark"))
     summary = covered.join(items.withColumnsRenamed(ids), hit).drop(*ids.values())
-    counted = docs.select("doc_id", F.xxhash64("text").alias("mark"), F.size(words("text")).cast("long").alias("n_words"))
+    n_words = F.size(_split(F.col("text"))).cast("long")  # case doesn't change their number
+    counted = docs.select("doc_id", F.xxhash64("text").alias("mark"), n_words.alias("n_words"))
     return counted.join(summary.withColumnsRenamed(ids), hit, "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

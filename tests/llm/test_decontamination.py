@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadpulse.llm import decontamination
 
@@ -80,6 +82,24 @@ def test_long_items_only(spark, planted, odd_docs, odd_rows):
     assert found(frame, spark.createDataFrame(long, ITEMS)) == expected(both, long)
 
 
+def test_words_are_split_faster_than_by_ranges(spark):
+    """The same words as by a pattern of ranges, in less than half the time."""
+    every = "".join(f"a{chr(c)}B" for c in range(1, 0x250)) + " long-winded, Élan; "
+    texts = spark.range(32).select(F.repeat(F.lit(every), 300).alias("text")).repartition(8).cache()
+    ranges = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+    def timed(pattern):
+        start = time.perf_counter()
+        found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+        total = texts.agg(F.sum(F.xxhash64(found).cast("decimal(38,0)"))).first()[0]
+        return time.perf_counter() - start, total
+
+    runs = [(timed(decontamination.WORD), timed(ranges)) for _ in range(4)]
+    texts.unpersist()
+    assert len({total for run in runs for _, total in run}) == 1
+    assert 2 * min(new[0] for new, _ in runs) < min(old[0] for _, old in runs), runs
+
+
 def test_empty_tables(spark, empty_docs, odd_docs):
     nothing = spark.createDataFrame([], ITEMS)
     assert decontamination.contamination(empty_docs, nothing).collect() == []
